@@ -56,11 +56,16 @@ def symbol_share_columns(tokens: Column, symbols: dict[str, str] | None = None)
     n = F.size(tokens)
     out = {}
     for name, symbol in symbols.items():
-        hits = F.size(F.filter(tokens, lambda t, s=symbol: t.contains(s)))
+        hits = F.size(F.filter(tokens, _contains(symbol)))
         out[name] = F.when(n == 0, F.lit(0.0)).otherwise(F.try_divide(hits.cast("double"), n))
     return out
 
 
+def _contains(symbol: str):
+    # A one-argument lambda: Spark reads a second parameter as the element index.
+    return lambda t: t.contains(symbol)
+
+
 def strip_urls(text: Column) -> Column:
     """Remove URL-like runs anywhere in the text, then white space at both ends."""
     return trim_ws(F.regexp_replace(text, F.lit(URL), F.lit("")))

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from botsift.operators import accounts as acc
 from botsift.operators import posts as po
 from botsift.operators import prepare as prep
+from botsift.plans import ingest
 from botsift.session import output_path, read_table, write_parquet
+from botsift.sources import csv
+from botsift.sources import delimited as dl
 
 AS_OF = acc.DEFAULT_AS_OF
 
@@ -235,3 +238,96 @@ def zscore_train_fitted(spark, tables_dir):
     split = write_parquet(split, output_path(spark, "zscore_train_fitted", "split"))
     stats = prep.scaler_stats(split.where(F.col("split") == "train"))
     return prep.apply_scaler(split, stats)
+
+
+# ------------------------------------------------------------------ raw files and audit
+
+
+def _raw(spark, tables_dir):
+    return (
+        read_table(spark, tables_dir, "source_files"),
+        read_table(spark, tables_dir, "account_lines"),
+        read_table(spark, tables_dir, "post_lines"),
+    )
+
+
+def scan_delimited(spark, tables_dir):
+    """Raw post lines split into the four named fields, one record per loaded line."""
+    lines = read_table(spark, tables_dir, "post_lines")
+    return dl.scan_delimited(lines, dl.POST_FIELDS, dl.file_profile(dl.field_histogram(lines)))
+
+
+def scan_delimited_accounts(spark, tables_dir):
+    """Raw account lines split into the eight named fields."""
+    lines = read_table(spark, tables_dir, "account_lines")
+    return dl.scan_delimited(lines, dl.ACCOUNT_FIELDS, dl.file_profile(dl.field_histogram(lines)))
+
+
+def line_counts(spark, tables_dir):
+    """Physical lines of every raw file."""
+    _, accounts, posts = _raw(spark, tables_dir)
+    return dl.line_counts(accounts, posts)
+
+
+def load_reconciliation(spark, tables_dir):
+    """Per listed file: physical, loaded and missing lines, written beside the loaded data."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    recon = dl.load_reconciliation(manifest, dl.kind_profiles(accounts, posts))
+    return write_parquet(recon, output_path(spark, "ingest", "audit", "reconciliation_only"))
+
+
+def file_gate(spark, tables_dir):
+    """Per listed file: width and whether it is loaded; fails when a kind has no accepted file."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    gate = write_parquet(
+        dl.file_gate(manifest, dl.kind_profiles(accounts, posts)),
+        output_path(spark, "ingest", "audit", "gate_only"),
+    )
+    for kind in ("accounts", "posts"):
+        ingest.require_accepted(gate, kind)
+    return gate
+
+
+def labelled_union(spark, tables_dir):
+    """Records of accepted post files stamped with label and source rank."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    profiles = dl.kind_profiles(accounts, posts)
+    gate = dl.file_gate(manifest, profiles)
+    scanned = dl.scan_delimited(posts, dl.POST_FIELDS, profiles.where(F.col("kind") == "posts"))
+    return dl.labelled_union(scanned, gate, "posts")
+
+
+def ingest_labelled_posts(spark, tables_dir):
+    """Raw post files to one labelled post table, with audit and quarantine."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    return ingest.ingest_labelled(manifest, accounts, posts, "posts", output_path(spark, "ingest"))
+
+
+def ingest_labelled_accounts(spark, tables_dir):
+    """Raw account files to one labelled account table, with audit and quarantine."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    return ingest.ingest_labelled(manifest, accounts, posts, "accounts", output_path(spark, "ingest"))
+
+
+def rejected_lines(spark, tables_dir):
+    """Every raw line that is not loaded, with its reason, written as the quarantine table."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    return ingest.write_audit(manifest, accounts, posts, output_path(spark, "ingest"))["rejected"]
+
+
+def scan_csv(spark, tables_dir):
+    """post_log written as headered CSV and read back as strings."""
+    posts = _posts(spark, tables_dir).select("user_id", "post_id", "text", "created_at", "label")
+    path = output_path(spark, "csv", "post_log")
+    csv.write_csv(csv.as_text(posts), path)
+    return csv.read_csv_strings(spark, path, posts.columns)
+
+
+def sink_csv(spark, tables_dir):
+    """profiles written as headered CSV, replacing older output, and read back as strings."""
+    cols = ["user_id", "created_at", "collected_at", "followings", "followers", "post_count",
+            "screen_name_length", "description_length", "label"]
+    profiles = _profiles(spark, tables_dir).select(*cols)
+    path = output_path(spark, "csv", "profiles")
+    csv.write_csv(csv.as_text(profiles), path)
+    return csv.read_csv_strings(spark, path, cols)
