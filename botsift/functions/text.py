@@ -71,6 +71,16 @@ def strip_urls(text: Column) -> Column:
     return trim_ws(F.regexp_replace(text, F.lit(URL), F.lit("")))
 
 
+# A capital sigma ending a word (after a cased letter, before none), which lower-cases to the
+# final form under full Unicode case mapping.
+FINAL_SIGMA = "(?<=[\\p{Lu}\\p{Ll}\\p{Lt}])\u03a3(?![\\p{Lu}\\p{Ll}\\p{Lt}])"
+
+
+def lower_full(text: Column) -> Column:
+    """Lower-case with the context-dependent final sigma that per-character mapping misses."""
+    return F.lower(F.regexp_replace(text, F.lit(FINAL_SIGMA), F.lit("\u03c2")))
+
+
 def post_terms(text: Column) -> Column:
     """Array of the terms of a text, lower-cased, in order of occurrence (URLs included)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.regexp_extract_all(lower_full(text), F.lit(TERM), 0)

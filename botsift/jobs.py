@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from botsift.operators import accounts as acc
 from botsift.operators import posts as po
 from botsift.operators import prepare as prep
+from botsift.operators import similarity as sim
+from botsift.plans import end_to_end as e2e
 from botsift.plans import ingest
+from botsift.plans import prepare as prep_plan
 from botsift.session import output_path, read_table, write_parquet
 from botsift.sources import csv
 from botsift.sources import delimited as dl
@@ -236,8 +239,7 @@ def zscore_train_fitted(spark, tables_dir):
     """Train and test standardised with statistics fitted on the train rows only."""
     split = prep.stratified_split(_feature_rows(spark, tables_dir), test_size=0.2, seed=42)
     split = write_parquet(split, output_path(spark, "zscore_train_fitted", "split"))
-    stats = prep.scaler_stats(split.where(F.col("split") == "train"))
-    return prep.apply_scaler(split, stats)
+    return prep_plan.fit_on_train(split)
 
 
 # ------------------------------------------------------------------ raw files and audit
@@ -331,3 +333,68 @@ def sink_csv(spark, tables_dir):
     path = output_path(spark, "csv", "profiles")
     csv.write_csv(csv.as_text(profiles), path)
     return csv.read_csv_strings(spark, path, cols)
+
+
+# ------------------------------------------------------------------ preparation jobs
+
+
+def prepare_and_split(spark, tables_dir):
+    """Feature rows to deduplicated, imputed, standardised train and test sets."""
+    return prep_plan.prepare_and_split(
+        _feature_rows(spark, tables_dir), output_path(spark, "prepare"), test_size=0.2, seed=42
+    )
+
+
+def split_class_counts(spark, tables_dir):
+    """Rows per split and label of the prepared sets."""
+    prepared = prep_plan.prepare_and_split(
+        _feature_rows(spark, tables_dir), output_path(spark, "prepare_counts"), test_size=0.2, seed=42
+    )
+    return prep_plan.split_class_counts(prepared)
+
+
+def apply_fitted_preparation(spark, tables_dir):
+    """Account features of new accounts prepared with statistics fitted on the feature rows."""
+    fitted = prep_plan.fit_preparation(_feature_rows(spark, tables_dir), output_path(spark, "fitted"))
+    stats = po.user_post_stats(_valid(spark, tables_dir))
+    rows = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
+    return prep_plan.apply_preparation(rows, fitted["medians"], fitted["scaler"])
+
+
+def end_to_end(spark, tables_dir):
+    """Raw labelled files to standardised train and test sets, every stage written."""
+    manifest, accounts, posts = _raw(spark, tables_dir)
+    return e2e.run(manifest, accounts, posts, output_path(spark, "end_to_end"), as_of=AS_OF)
+
+
+# ------------------------------------------------------------------ text similarity
+
+
+def user_tfidf(spark, tables_dir):
+    """Unit-length per-user TF-IDF weights of each post."""
+    return sim.user_tfidf(_valid(spark, tables_dir))
+
+
+def user_top_terms(spark, tables_dir):
+    """Each user's 5,000 most frequent terms."""
+    return sim.user_top_terms(_valid(spark, tables_dir), k=5000)
+
+
+def user_tfidf_capped(spark, tables_dir):
+    """Per-user TF-IDF weights over the capped vocabulary."""
+    return sim.user_tfidf(_valid(spark, tables_dir), k=5000)
+
+
+def pairwise_similarity(spark, tables_dir):
+    """Mean cosine over all pairs of a user's posts."""
+    return sim.pairwise_similarity(_valid(spark, tables_dir))
+
+
+def nearest_post(spark, tables_dir):
+    """Squared distance from each post to the same user's nearest other post."""
+    return sim.nearest_post(_valid(spark, tables_dir), k=5000)
+
+
+def nearest_similarity(spark, tables_dir):
+    """Per user, mean of one minus the nearest-neighbour squared distance."""
+    return sim.nearest_similarity(_valid(spark, tables_dir), k=5000)

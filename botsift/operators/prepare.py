@@ -55,13 +55,15 @@ def _long_values(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int = 4096,
-                  max_passes: int = 80) -> DataFrame:
+                  collect_limit: int = 20000, max_passes: int = 80) -> DataFrame:
     """Exact median and non-null count of each feature, as a (feature, median, non_null) table.
 
-    Distributed selection: each pass histograms the values still in play into ``buckets``
-    equal-width buckets per target rank, keeps the bucket holding the rank and narrows to its
-    observed minimum and maximum. Every pass is a partially aggregated scan whose result has at
-    most ``buckets`` rows per target, so no task ever holds a column's distinct values. An even
+    Distributed selection. For each target rank (two per feature: the middle pair), every pass
+    histograms the values still in play into ``buckets`` equal-width buckets, keeps the bucket
+    holding the rank and narrows to that bucket's observed minimum and maximum. Once a target's
+    band holds at most ``collect_limit`` values, those values are fetched and the rank is read
+    off directly. Each pass is a partially aggregated scan whose result is bounded by
+    ``buckets`` rows per target, so no task ever holds all distinct values of a column. An even
     count takes the midpoint of the two middle values.
     """
     spark = df.sparkSession
@@ -70,51 +72,67 @@ def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int =
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
     ).collect()
     stats = {r["feature"]: r for r in first}
-    # target: (feature, which) -> [lo, hi, rank within [lo, hi]]
+    # (feature, which) -> [lo, hi, rank among the values in [lo, hi], values in [lo, hi]]
     targets: dict[tuple[str, int], list] = {}
     found: dict[tuple[str, int], float] = {}
     for f in features:
         r = stats.get(f)
         if r is None or r["n"] == 0:
             continue
-        n = r["n"]
-        for which, k in enumerate(((n - 1) // 2, n // 2)):
+        for which, k in enumerate(((r["n"] - 1) // 2, r["n"] // 2)):
             if r["lo"] == r["hi"]:
                 found[(f, which)] = r["lo"]
             else:
-                targets[(f, which)] = [r["lo"], r["hi"], k]
+                targets[(f, which)] = [r["lo"], r["hi"], k, r["n"]]
+
+    def in_band(selected):
+        rows = [(f, w, t[0], t[1]) for (f, w), t in selected.items()]
+        # At most two rows per feature column: a broadcast of proven size.
+        tdf = spark.createDataFrame(rows, "feature string, which int, lo double, hi double")
+        return values.join(F.broadcast(tdf), "feature").where(
+            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+        )
+
     passes = 0
     while targets:
         passes += 1
         if passes > max_passes:
             raise RuntimeError("median selection did not converge")
-        rows = [(f, w, lo, hi) for (f, w), (lo, hi, _) in targets.items()]
-        tdf = spark.createDataFrame(rows, "feature string, which int, lo double, hi double")
-        # The target table has at most two rows per feature column: a proven bound.
-        inband = values.join(F.broadcast(tdf), "feature").where(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        )
+        small = {key: t for key, t in targets.items() if t[3] <= collect_limit}
+        if small:
+            got = in_band(small).groupBy("feature", "which", "v").count().collect()
+            by_target: dict[tuple[str, int], list] = {}
+            for g in got:
+                by_target.setdefault((g["feature"], g["which"]), []).append((g["v"], g["count"]))
+            for key, pairs in by_target.items():
+                k = targets[key][2]
+                for v, c in sorted(pairs):
+                    if k < c:
+                        found[key] = v
+                        break
+                    k -= c
+                del targets[key]
+            continue
         pos = (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(float(buckets))
         bucket = F.least(F.floor(pos), F.lit(buckets - 1)).cast("int")
         hist = (
-            inband.groupBy("feature", "which", bucket.alias("b"))
+            in_band(targets).groupBy("feature", "which", bucket.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
             .collect()
         )
-        by_target: dict[tuple[str, int], list] = {}
+        per_target: dict[tuple[str, int], list] = {}
         for h in hist:
-            by_target.setdefault((h["feature"], h["which"]), []).append(h)
-        for key, hs in by_target.items():
-            lo, hi, k = targets[key]
-            hs.sort(key=lambda h: h["b"])
+            per_target.setdefault((h["feature"], h["which"]), []).append(h)
+        for key, hs in per_target.items():
+            k = targets[key][2]
             before = 0
-            for h in hs:
+            for h in sorted(hs, key=lambda h: h["b"]):
                 if k < before + h["c"]:
                     if h["bmin"] == h["bmax"]:
                         found[key] = h["bmin"]
                         del targets[key]
                     else:
-                        targets[key] = [h["bmin"], h["bmax"], k - before]
+                        targets[key] = [h["bmin"], h["bmax"], k - before, h["c"]]
                     break
                 before += h["c"]
     out = []
