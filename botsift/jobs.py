@@ -398,3 +398,37 @@ def nearest_post(spark, tables_dir):
 def nearest_similarity(spark, tables_dir):
     """Per user, mean of one minus the nearest-neighbour squared distance."""
     return sim.nearest_similarity(_valid(spark, tables_dir), k=5000)
+
+
+def _similarity_stats(valid, similarity):
+    means = po.user_means(valid)
+    gaps = po.gap_stats(valid)
+    return means.join(similarity, "user_id").join(gaps, "user_id").select(
+        "user_id", "url_share", "mention_share", "hashtag_share", "similarity", "mean_gap_s", "max_gap_s"
+    )
+
+
+def user_similarity_stats(spark, tables_dir):
+    """Per posting user: symbol shares, nearest-neighbour similarity and gaps, written."""
+    valid = _valid(spark, tables_dir)
+    stats = _similarity_stats(valid, sim.nearest_similarity(valid, k=5000))
+    return write_parquet(stats, output_path(spark, "user_similarity_stats"))
+
+
+def user_pairwise_similarity_stats(spark, tables_dir):
+    """Per posting user: symbol shares, all-pairs mean cosine and gaps."""
+    valid = _valid(spark, tables_dir)
+    return _similarity_stats(valid, sim.pairwise_similarity(valid))
+
+
+def account_similarity_features(spark, tables_dir):
+    """Account features with text self-similarity in place of repetition."""
+    valid = _valid(spark, tables_dir)
+    stats = po.user_post_stats(valid).join(sim.nearest_similarity(valid, k=5000), "user_id")
+    features = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
+    similarity = F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")
+    profiles_sim = _profiles(spark, tables_dir).select("user_id").distinct().join(
+        stats.select("user_id", "similarity"), "user_id", "left"
+    )
+    cols = [similarity if c == "repetition_ratio" else F.col(c) for c in acc.FEATURE_TABLE_COLUMNS]
+    return features.join(profiles_sim, "user_id", "left").select(*cols)
