@@ -17,10 +17,15 @@ from botsift.operators import prepare as prep
 from botsift.operators import similarity as sim
 from botsift.plans import end_to_end as e2e
 from botsift.plans import ingest
+from botsift.functions.parse import parse_time
 from botsift.plans import prepare as prep_plan
+from botsift.plans.refresh import UserStatsStore
 from botsift.session import output_path, read_table, write_parquet
 from botsift.sources import csv
 from botsift.sources import delimited as dl
+from botsift.streaming import audit as stream_audit
+from botsift.streaming import ingest as stream_ingest
+from botsift.streaming import user_stats as stream_stats
 
 AS_OF = acc.DEFAULT_AS_OF
 
@@ -432,3 +437,46 @@ def account_similarity_features(spark, tables_dir):
     )
     cols = [similarity if c == "repetition_ratio" else F.col(c) for c in acc.FEATURE_TABLE_COLUMNS]
     return features.join(profiles_sim, "user_id", "left").select(*cols)
+
+
+# ------------------------------------------------------------------ incremental and streaming
+
+
+def _run_key(tables_dir: str) -> str:
+    """A folder name tied to the input tables, so runs over other tables keep separate state."""
+    import hashlib
+
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def refresh_user_post_stats(spark, tables_dir):
+    """Per-user statistics stored for posts before 2010, then upserted with all later rows."""
+    posts = _posts(spark, tables_dir)
+    cutoff = F.lit("2010-01-01 00:00:00").cast("timestamp_ntz")
+    parsed = parse_time(F.col("created_at"))
+    early = parsed.isNotNull() & (parsed < cutoff)
+    store = UserStatsStore(spark, output_path(spark, "refresh_user_post_stats", _run_key(tables_dir)))
+    store.reset()
+    store.take_batch(posts.where(early), "A")
+    return store.take_batch(posts.where(~early | early.isNull()), "B")
+
+
+def stream_ingest_posts(spark, tables_dir):
+    """Raw post lines ingested as a stream; restarts resume from the checkpoint."""
+    out = output_path(spark, "stream_ingest_posts", _run_key(tables_dir))
+    manifest = read_table(spark, tables_dir, "source_files")
+    return stream_ingest.run_stream_ingest(spark, tables_dir, manifest, out, pattern="post_lines.parquet")
+
+
+def stream_load_audit(spark, tables_dir):
+    """Per-file load audit maintained from streams of raw lines."""
+    out = output_path(spark, "stream_load_audit", _run_key(tables_dir))
+    manifest = read_table(spark, tables_dir, "source_files")
+    sources = {"accounts": (tables_dir, "account_lines.parquet"), "posts": (tables_dir, "post_lines.parquet")}
+    return stream_audit.run_stream_audit(spark, sources, manifest, out)
+
+
+def stream_user_post_stats(spark, tables_dir):
+    """Per-user statistics maintained from a stream of posts, late ones included."""
+    out = output_path(spark, "stream_user_post_stats", _run_key(tables_dir))
+    return stream_stats.run_stream_user_stats(spark, tables_dir, out, pattern="post_log.parquet")
