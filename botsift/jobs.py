@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.operators import accounts as acc
+from botsift.operators import classify
 from botsift.operators import posts as po
 from botsift.operators import prepare as prep
 from botsift.operators import similarity as sim
@@ -480,3 +481,34 @@ def stream_user_post_stats(spark, tables_dir):
     """Per-user statistics maintained from a stream of posts, late ones included."""
     out = output_path(spark, "stream_user_post_stats", _run_key(tables_dir))
     return stream_stats.run_stream_user_stats(spark, tables_dir, out, pattern="post_log.parquet")
+
+
+# ------------------------------------------------------------------ classifiers
+
+
+def _prepared_sets(spark, tables_dir, name):
+    prepared = prep_plan.prepare_and_split(
+        _feature_rows(spark, tables_dir), output_path(spark, name, "prepare"), test_size=0.2, seed=42
+    )
+    return prepared.where(F.col("split") == "train"), prepared.where(F.col("split") == "test")
+
+
+def spam_classifier(spark, tables_dir):
+    """Gradient-boosted trees trained on the prepared train set, scoring the test set; the
+    model is saved."""
+    train, test = _prepared_sets(spark, tables_dir, "spam_classifier")
+    model = classify.fit(train, "gradient_boosted_trees", seed=42)
+    model.write().overwrite().save(output_path(spark, "spam_classifier", "model"))
+    return classify.score(model, test)
+
+
+def classifier_comparison(spark, tables_dir):
+    """Test-set accuracy, precision, recall, F1 and AUC of several classifiers."""
+    train, test = _prepared_sets(spark, tables_dir, "classifier_comparison")
+    return classify.compare(train, test)
+
+
+def nearest_similarity_approx(spark, tables_dir):
+    """Nearest-neighbour similarity, with bucketed approximate search for users having more
+    than 1,000 distinct posts."""
+    return sim.nearest_similarity(_valid(spark, tables_dir), k=5000, approx_above=1000)
