@@ -398,12 +398,14 @@ def pairwise_similarity(spark, tables_dir):
 
 def nearest_post(spark, tables_dir):
     """Squared distance from each post to the same user's nearest other post."""
-    return sim.nearest_post(_valid(spark, tables_dir), k=5000)
+    return sim.nearest_post(_valid(spark, tables_dir), k=5000, stage_dir=output_path(spark, "nearest_post"))
 
 
 def nearest_similarity(spark, tables_dir):
     """Per user, mean of one minus the nearest-neighbour squared distance."""
-    return sim.nearest_similarity(_valid(spark, tables_dir), k=5000)
+    return sim.nearest_similarity(
+        _valid(spark, tables_dir), k=5000, stage_dir=output_path(spark, "nearest_similarity")
+    )
 
 
 def _similarity_stats(valid, similarity):
@@ -417,7 +419,8 @@ def _similarity_stats(valid, similarity):
 def user_similarity_stats(spark, tables_dir):
     """Per posting user: symbol shares, nearest-neighbour similarity and gaps, written."""
     valid = _valid(spark, tables_dir)
-    stats = _similarity_stats(valid, sim.nearest_similarity(valid, k=5000))
+    nearest = sim.nearest_similarity(valid, k=5000, stage_dir=output_path(spark, "user_similarity_stats", "stage"))
+    stats = _similarity_stats(valid, nearest)
     return write_parquet(stats, output_path(spark, "user_similarity_stats"))
 
 
@@ -430,7 +433,10 @@ def user_pairwise_similarity_stats(spark, tables_dir):
 def account_similarity_features(spark, tables_dir):
     """Account features with text self-similarity in place of repetition."""
     valid = _valid(spark, tables_dir)
-    stats = po.user_post_stats(valid).join(sim.nearest_similarity(valid, k=5000), "user_id")
+    nearest = sim.nearest_similarity(
+        valid, k=5000, stage_dir=output_path(spark, "account_similarity_features", "stage")
+    )
+    stats = po.user_post_stats(valid).join(nearest, "user_id")
     features = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
     similarity = F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")
     profiles_sim = _profiles(spark, tables_dir).select("user_id").distinct().join(
@@ -511,4 +517,7 @@ def classifier_comparison(spark, tables_dir):
 def nearest_similarity_approx(spark, tables_dir):
     """Nearest-neighbour similarity, with bucketed approximate search for users having more
     than 1,000 distinct posts."""
-    return sim.nearest_similarity(_valid(spark, tables_dir), k=5000, approx_above=1000)
+    return sim.nearest_similarity(
+        _valid(spark, tables_dir), k=5000, approx_above=1000,
+        stage_dir=output_path(spark, "nearest_similarity_approx"),
+    )
