@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,13 +72,13 @@ def _blocks(benchmark: DataFrame, window: int, most: int) -> Iterator[dict[int,
 
 
 def _search(shared):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = shared.value if shared else {}
         for batch in batches:
             counts, hits, items = [], [], []
-            for text, before, known in zip(batch["text"], batch["hits"], batch["items"]):
-                words = plain_words(text)
-                spans, names = [tuple(x) for x in before.reshape(-1, 2).tolist()] if len(before) else [], set(known)
+            for text, before, known in zip(batch["text"], batch["hits"].to_pylist(), batch["items"].to_pylist()):
+                words = plain_words(text.as_py())
+                spans, names = list(zip(before[::2], before[1::2])), set(known)
                 for one in patterns.values():
                     for start, found in one.find(words):
                         names |= found
@@ -94,7 +95,8 @@ def _search(shared):
                 counts.append(len(words))
                 hits.append([x for span in merged for x in span])
                 items.append(sorted(names))
-            yield batch.assign(n_words=counts, hits=hits, items=items)
+            new = pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], *new], ["doc_id", "text", "n_words", "hits", "items"])
 
     return run
 
@@ -117,6 +119,29 @@ def benchmark_hits(
     schema = found.schema
     searched = False
     for patterns in _blocks(benchmark, window, block_words):
-        found = found.mapInPandas(_search(documents.sparkSession.sparkContext.broadcast(patterns)), schema)
+        found = found.mapInArrow(_search(documents.sparkSession.sparkContext.broadcast(patterns)), schema)
         searched = True
-    return found if searched else found.mapInPandas(_search(None), schema)
+    return found if searched else found.mapInArrow(_search(None), schema)
+
+
+def _is_clean(shared):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        known = shared.value.values()
+        held = (any(next(one.find(words), None) for one in known) for words in map(plain_words, texts))
+        return pd.Series([not x for x in held], dtype=bool)
+
+    return clean
+
+
+def without_benchmark(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 2_000_000
+) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` holds no window of the benchmark, with all columns.
+
+    Windows are those of ``benchmark_hits``. Null and empty texts stay.
+    """
+    for patterns in _blocks(benchmark, window, block_words):
+        clean = _is_clean(documents.sparkSession.sparkContext.broadcast(patterns))
+        documents = documents.where(clean("text"))
+    return documents

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import (
     decontamination,
+    licenses,
+    mixing,
     near_duplicates,
+    repeated_passages,
     rule_ensemble,
     secrets,
     target_likeness,
+    token_shards,
     url_filter,
 )
 from botsift.session import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Shares of all tokens that the training data is to have in each language.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Mean log ratio below which a text isn't like the trusted ones.
 LEAST_LIKENESS = -0.1
 
@@ -80,3 +89,40 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").withColumnRenamed("quality", "label").where(~held_out)
     scored = rule_ensemble.score_quality(documents, rule_ensemble.fit(documents, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in each document, with their places and coverage."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def vocabulary(folder: str | None = None) -> bytes:
+    """The tokenizer's ranks, from a folder that ``TOKENIZER_DIR`` names if none is given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        return file.read()
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token shards; one row for each sequence says where it is."""
+    return token_shards.write_shards(read_table(spark, tables_dir, "documents"), vocabulary()).index
+
+
+def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Those documents that were labelled by hand, with their language as the domain."""
+    reviewed = documents.join(labels.select("doc_id"), "doc_id", "left_semi")
+    return reviewed.select("doc_id", "text", F.col("lang").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is to appear for the languages' shares to match their targets."""
+    documents = read_table(spark, tables_dir, "documents")
+    labelled = labelled_languages(documents, read_table(spark, tables_dir, "labels"))
+    mixer = mixing.fit_rates(documents, labelled, LANGUAGE_WEIGHTS)
+    measured = documents.select("doc_id", mixer.measure(F.col("text")).alias("found"))
+    chances = [F.get("found.chances", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixer.classifier.domains)]
+    return measured.select("doc_id", "found.n_tokens", *chances, "found.rate", mixing.copies(F.col("found.rate"), "doc_id").alias("copies"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))

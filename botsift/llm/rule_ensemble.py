@@ -117,3 +117,9 @@ def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
         .withColumn("score", model.score())
         .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
     )
+
+
+def accepted(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
+    """The rows of ``documents`` that score at least one half, with all their columns."""
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return with_statistics(rows)[0].where(model.score() >= 0.5).select("row.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -273,13 +273,15 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     columns are ignored, and an empty table gives no rows.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = scanner(rules)
         for batch in batches:
-            spans = [[(rules[r].kind, a, b) for a, b, r in scan(text)] for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in spans]})
+            found = [[{"kind": rules[r].kind, "start": a, "end": b} for a, b, r in scan(t.as_py())] for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, spans array<struct<kind: string, start: long, end: long>>"
     )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +27,13 @@ SECTIONS = ("/en/{}", "/de/{}.html", "/fr/{}/", "/es/{}", "/articles/{}", "/{}")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of example addresses, ``(url, blocked)``, two words to a host."""
+    """A small table of example addresses, ``(url, blocked)``, two words to a host.
+
+    As on the web, most of them are to be allowed.
+    """
     rows = []
-    for words, blocked in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0)):
-        pairs = itertools.chain(zip(words, words[1:] + words[:1]), zip(words, words[7:] + words[:7]))
+    for words, blocked, steps in ((BLOCKED_WORDS, 1.0, (1, 7)), (ALLOWED_WORDS, 0.0, (1, 3, 5, 7, 11, 13))):
+        pairs = itertools.chain(*(zip(words, words[k:] + words[:k]) for k in steps))
         for k, (one, two) in enumerate(pairs):
             host = f"{('www.', '', 'm.', 'blog.')[k % 4]}{one}{'-' if blocked or k % 3 else ''}{two}.example.{('com', 'org', 'net')[k % 3]}"
             rows.append((f"https://{host}{SECTIONS[k % 6].format(k * 37 + 11)}", blocked))
@@ -55,27 +57,45 @@ def _ngrams(text: Column, name: str, sizes: tuple[int, ...]) -> list[Column]:
     ]
 
 
-def with_ngrams(urls: DataFrame) -> DataFrame:
-    """Add ``ngrams``: marked substrings of the host, and of the path with its digits made alike."""
+def ngram_buckets(buckets: int) -> Column:
+    """Hashed, distinct substrings of the host, and of the path with its digits made alike."""
     host = F.concat(F.lit("^"), F.regexp_replace("host", r"\.example\.\w+$", ""), F.lit("$"))
     path = F.concat(F.regexp_replace("path", r"\d+", "0"), F.lit("$"))
-    return urls.withColumn("ngrams", F.concat(*_ngrams(host, "h", (3, 4, 5)), *_ngrams(path, "p", (3,))))
+    ngrams = F.concat(*_ngrams(host, "h", (3, 4, 5)), *_ngrams(path, "p", (3,)))
+    return F.array_distinct(F.transform(ngrams, lambda g: F.pmod(F.xxhash64(g), F.lit(buckets)).cast("int")))
 
 
-def fit(labelled: DataFrame, buckets: int = 1 << 14):
-    """A model of ``blocked`` from ``labelled(url, blocked)``, a table that fits one task."""
-    stages = [
-        HashingTF(inputCol="ngrams", outputCol="hashed", numFeatures=buckets, binary=True),
-        LogisticRegression(featuresCol="hashed", labelCol="blocked", regParam=0.01, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(with_ngrams(with_host_and_path(labelled)).coalesce(1))
+@dataclass(frozen=True)
+class UrlModel:
+    """Logistic regression with a weight for each bucket of hashed n-grams."""
+
+    intercept: float
+    weights: tuple[float, ...]
+
+    def p_blocked(self) -> Column:
+        """The chance that the page at ``host`` and ``path`` is to be blocked."""
+        table = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
+        odds = F.aggregate(ngram_buckets(len(self.weights)), F.lit(self.intercept), lambda s, b: s + F.get(table, b))
+        return 1 / (1 + F.exp(-odds))
+
+
+def fit(labelled: DataFrame, buckets: int = 1 << 14) -> UrlModel:
+    """Learn ``blocked`` from ``labelled(url, blocked)``, a table that fits one task."""
+    names = F.transform(ngram_buckets(buckets), lambda b: b.cast("string"))
+    rows = with_host_and_path(labelled).select("blocked", names.alias("names")).coalesce(1)
+    counter = CountVectorizer(inputCol="names", outputCol="features", binary=True, vocabSize=buckets).fit(rows)
+    model = LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=50).fit(counter.transform(rows))
+    weights = [0.0] * buckets
+    for name, weight in zip(counter.vocabulary, model.coefficients.toArray().tolist()):
+        weights[int(name)] = round(weight, 6)
+    return UrlModel(float(model.intercept), tuple(weights))
 
 
 def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: dict[str, str],
-    threshold: float = 0.5,
+    threshold: float = 0.7,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, p_blocked)`` for every row of ``pages(page_id, url)``.
 
@@ -85,8 +105,7 @@ def judge_urls(
     ``://``, has an empty host and path, and the model judges those. Repeated rows are judged
     each; other columns are ignored; an empty table gives no rows.
     """
-    model = fit(labelled)
-    judged = model.transform(with_ngrams(with_host_and_path(pages.select("page_id", "url"))))
+    judged = with_host_and_path(pages.select("page_id", "url")).withColumn("p_blocked", fit(labelled).p_blocked())
     rule = F.lit(None).cast("string")
     for name in sorted(rules, key=lambda r: (len(r), r)):
         host, _, path = name.partition("/")
@@ -98,6 +117,5 @@ def judge_urls(
     by_model = F.when(F.col("p_blocked") >= threshold, "block").otherwise("allow")
     return (
         judged.withColumn("rule", rule)
-        .withColumn("p_blocked", vector_to_array("probability")[1])
         .select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_model).alias("verdict"), "p_blocked")
     )
