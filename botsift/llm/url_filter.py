@@ -32,7 +32,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     As on the web, most of them are to be allowed.
     """
     rows = []
-    for words, blocked, steps in ((BLOCKED_WORDS, 1.0, (1, 7)), (ALLOWED_WORDS, 0.0, (1, 3, 5, 7, 11, 13))):
+    for words, blocked, steps in ((BLOCKED_WORDS, 1.0, (1, 3, 7)), (ALLOWED_WORDS, 0.0, (1, 3, 5, 7, 11, 13))):
         pairs = itertools.chain(*(zip(words, words[k:] + words[:k]) for k in steps))
         for k, (one, two) in enumerate(pairs):
             host = f"{('www.', '', 'm.', 'blog.')[k % 4]}{one}{'-' if blocked or k % 3 else ''}{two}.example.{('com', 'org', 'net')[k % 3]}"
@@ -84,7 +84,7 @@ def fit(labelled: DataFrame, buckets: int = 1 << 14) -> UrlModel:
     names = F.transform(ngram_buckets(buckets), lambda b: b.cast("string"))
     rows = with_host_and_path(labelled).select("blocked", names.alias("names")).coalesce(1)
     counter = CountVectorizer(inputCol="names", outputCol="features", binary=True, vocabSize=buckets).fit(rows)
-    model = LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=50).fit(counter.transform(rows))
+    model = LogisticRegression(labelCol="blocked", regParam=0.002, maxIter=50).fit(counter.transform(rows))
     weights = [0.0] * buckets
     for name, weight in zip(counter.vocabulary, model.coefficients.toArray().tolist()):
         weights[int(name)] = round(weight, 6)
@@ -95,7 +95,7 @@ def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: dict[str, str],
-    threshold: float = 0.7,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, p_blocked)`` for every row of ``pages(page_id, url)``.
 
