@@ -17,4 +17,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` and return the written table, so that later steps start from the files."""
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored._folder = folder
+    return stored
+
+
+def drop(stored: DataFrame) -> None:
+    """Remove the files of a table that ``store`` returned, once nothing reads it any more."""
+    spark = stored.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored._folder)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
