@@ -64,3 +64,8 @@ def round_scaled(x: Column, digits: int) -> Column:
     """Round by scaling: ``rint(x * 10^digits) / 10^digits``."""
     scale = float(10**digits)
     return F.rint(x * F.lit(scale)) / F.lit(scale)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from one naive time to another, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")

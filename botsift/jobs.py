@@ -419,7 +419,7 @@ def _similarity_stats(valid, similarity):
 def user_similarity_stats(spark, tables_dir):
     """Per posting user: symbol shares, nearest-neighbour similarity and gaps, written."""
     valid = _valid(spark, tables_dir)
-    nearest = sim.nearest_similarity(valid, k=5000, stage_dir=output_path(spark, "user_similarity_stats", "stage"))
+    nearest = sim.nearest_similarity(valid, k=5000, stage_dir=output_path(spark, "user_similarity_stats_stage"))
     stats = _similarity_stats(valid, nearest)
     return write_parquet(stats, output_path(spark, "user_similarity_stats"))
 

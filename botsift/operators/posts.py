@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsift.functions.numeric import round_scaled
+from botsift.functions.numeric import round_scaled, seconds_between
 from botsift.functions.parse import parse_time, parse_time_strict
 from botsift.functions.text import (
     DEFAULT_SYMBOLS,
@@ -103,7 +103,7 @@ def post_gaps(valid: DataFrame) -> DataFrame:
         "user_id", "_hour", F.lag("_hour_last").over(by_user).alias("_prev_hour_last")
     )
     prev = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("created_at")).cast("double") / F.lit(1e6)
+    gap = seconds_between(prev, F.col("created_at")).cast("double")
     return with_prev.join(hours, ["user_id", "_hour"], "inner").select(
         "user_id", "post_id", "created_at", gap.alias("gap_s")
     )
@@ -120,7 +120,7 @@ def gap_stats(valid: DataFrame) -> DataFrame:
         F.max("created_at").alias("_last"),
         F.max("gap_s").alias("max_gap_s"),
     )
-    span = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")).cast("double") / F.lit(1e6)
+    span = seconds_between(F.col("_first"), F.col("_last")).cast("double")
     mean = F.when(F.col("_n") > 1, span / (F.col("_n") - 1).cast("double"))
     return per_user.select("user_id", mean.alias("mean_gap_s"), "max_gap_s")
 

@@ -248,7 +248,7 @@ def split_quotas(label_counts: dict[int, int], test_size: float) -> dict[int, in
     if n_train < len(label_counts) or n_test < len(label_counts):
         raise ValueError("each side of the split needs at least one row per label")
     quotas = {c: (k * n_train) // n for c, k in label_counts.items()}
-    remainders = {c: (k * n_train) / n - quotas[c] for c, k in label_counts.items()}
+    remainders = {c: (k * n_train) % n for c, k in label_counts.items()}
     left = n_train - sum(quotas.values())
     for c in sorted(remainders, key=lambda c: (-remainders[c], c))[:left]:
         quotas[c] += 1
