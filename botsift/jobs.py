@@ -21,7 +21,7 @@ from botsift.plans import ingest
 from botsift.functions.parse import parse_time
 from botsift.plans import prepare as prep_plan
 from botsift.plans.refresh import UserStatsStore
-from botsift.session import output_path, read_table, write_parquet
+from botsift.session import output_path, output_run, read_table, write_parquet
 from botsift.sources import csv
 from botsift.sources import delimited as dl
 from botsift.streaming import audit as stream_audit
@@ -93,7 +93,8 @@ def posts_with_user_stats(spark, tables_dir):
 def user_post_stats(spark, tables_dir):
     """Six behaviour metrics per posting user, written as the per-user statistics table."""
     stats = po.user_post_stats(_valid(spark, tables_dir))
-    return write_parquet(stats, output_path(spark, "user_post_stats"))
+    with output_run(spark, "user_post_stats") as out:
+        return write_parquet(stats, out)
 
 
 def coerce_timestamps(spark, tables_dir):
@@ -174,7 +175,8 @@ def account_features(spark, tables_dir):
     """Flagship: fourteen features plus label per account, written as the feature table."""
     stats = po.user_post_stats(_valid(spark, tables_dir))
     features = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
-    return write_parquet(features, output_path(spark, "account_features"))
+    with output_run(spark, "account_features") as out:
+        return write_parquet(features, out)
 
 
 def account_features_as_collected(spark, tables_dir):
@@ -210,7 +212,8 @@ def distinct_feature_rows(spark, tables_dir):
 def median_stats(spark, tables_dir):
     """Exact median and non-null count per feature, saved for reuse."""
     stats = prep.exact_medians(_feature_rows(spark, tables_dir))
-    return write_parquet(stats, output_path(spark, "median_stats"))
+    with output_run(spark, "median_stats") as out:
+        return write_parquet(stats, out)
 
 
 def impute_median(spark, tables_dir):
@@ -228,7 +231,8 @@ def impute_median_approx(spark, tables_dir):
 def scaler_stats(spark, tables_dir):
     """Fitted standardisation statistics per feature, saved for reuse."""
     stats = prep.scaler_stats(_feature_rows(spark, tables_dir))
-    return write_parquet(stats, output_path(spark, "scaler_stats"))
+    with output_run(spark, "scaler_stats") as out:
+        return write_parquet(stats, out)
 
 
 def zscore(spark, tables_dir):
@@ -244,8 +248,8 @@ def stratified_split(spark, tables_dir):
 def zscore_train_fitted(spark, tables_dir):
     """Train and test standardised with statistics fitted on the train rows only."""
     split = prep.stratified_split(_feature_rows(spark, tables_dir), test_size=0.2, seed=42)
-    split = write_parquet(split, output_path(spark, "zscore_train_fitted", "split"))
-    return prep_plan.fit_on_train(split)
+    with output_run(spark, "zscore_train_fitted") as out:
+        return prep_plan.fit_on_train(write_parquet(split, f"{out}/split"))
 
 
 # ------------------------------------------------------------------ raw files and audit
@@ -281,16 +285,15 @@ def load_reconciliation(spark, tables_dir):
     """Per listed file: physical, loaded and missing lines, written beside the loaded data."""
     manifest, accounts, posts = _raw(spark, tables_dir)
     recon = dl.load_reconciliation(manifest, dl.kind_profiles(accounts, posts))
-    return write_parquet(recon, output_path(spark, "ingest", "audit", "reconciliation_only"))
+    with output_run(spark, "ingest", "audit", "reconciliation_only") as out:
+        return write_parquet(recon, out)
 
 
 def file_gate(spark, tables_dir):
     """Per listed file: width and whether it is loaded; fails when a kind has no accepted file."""
     manifest, accounts, posts = _raw(spark, tables_dir)
-    gate = write_parquet(
-        dl.file_gate(manifest, dl.kind_profiles(accounts, posts)),
-        output_path(spark, "ingest", "audit", "gate_only"),
-    )
+    with output_run(spark, "file_gate") as out:
+        gate = write_parquet(dl.file_gate(manifest, dl.kind_profiles(accounts, posts)), out)
     for kind in ("accounts", "posts"):
         ingest.require_accepted(gate, kind)
     return gate
@@ -308,27 +311,30 @@ def labelled_union(spark, tables_dir):
 def ingest_labelled_posts(spark, tables_dir):
     """Raw post files to one labelled post table, with audit and quarantine."""
     manifest, accounts, posts = _raw(spark, tables_dir)
-    return ingest.ingest_labelled(manifest, accounts, posts, "posts", output_path(spark, "ingest"))
+    with output_run(spark, "ingest") as out:
+        return ingest.ingest_labelled(manifest, accounts, posts, "posts", out)
 
 
 def ingest_labelled_accounts(spark, tables_dir):
     """Raw account files to one labelled account table, with audit and quarantine."""
     manifest, accounts, posts = _raw(spark, tables_dir)
-    return ingest.ingest_labelled(manifest, accounts, posts, "accounts", output_path(spark, "ingest"))
+    with output_run(spark, "ingest") as out:
+        return ingest.ingest_labelled(manifest, accounts, posts, "accounts", out)
 
 
 def rejected_lines(spark, tables_dir):
     """Every raw line that is not loaded, with its reason, written as the quarantine table."""
     manifest, accounts, posts = _raw(spark, tables_dir)
-    return ingest.write_audit(manifest, accounts, posts, output_path(spark, "ingest"))["rejected"]
+    with output_run(spark, "ingest") as out:
+        return ingest.write_audit(manifest, accounts, posts, out)["rejected"]
 
 
 def scan_csv(spark, tables_dir):
     """post_log written as headered CSV and read back as strings."""
     posts = _posts(spark, tables_dir).select("user_id", "post_id", "text", "created_at", "label")
-    path = output_path(spark, "csv", "post_log")
-    csv.write_csv(csv.as_text(posts), path)
-    return csv.read_csv_strings(spark, path, posts.columns)
+    with output_run(spark, "csv", "post_log") as out:
+        csv.write_csv(csv.as_text(posts), out)
+        return csv.read_csv_strings(spark, out, posts.columns)
 
 
 def sink_csv(spark, tables_dir):
@@ -336,9 +342,9 @@ def sink_csv(spark, tables_dir):
     cols = ["user_id", "created_at", "collected_at", "followings", "followers", "post_count",
             "screen_name_length", "description_length", "label"]
     profiles = _profiles(spark, tables_dir).select(*cols)
-    path = output_path(spark, "csv", "profiles")
-    csv.write_csv(csv.as_text(profiles), path)
-    return csv.read_csv_strings(spark, path, cols)
+    with output_run(spark, "csv", "profiles") as out:
+        csv.write_csv(csv.as_text(profiles), out)
+        return csv.read_csv_strings(spark, out, cols)
 
 
 # ------------------------------------------------------------------ preparation jobs
@@ -346,22 +352,33 @@ def sink_csv(spark, tables_dir):
 
 def prepare_and_split(spark, tables_dir):
     """Feature rows to deduplicated, imputed, standardised train and test sets."""
-    return prep_plan.prepare_and_split(
-        _feature_rows(spark, tables_dir), output_path(spark, "prepare"), test_size=0.2, seed=42
-    )
+    with output_run(spark, "prepare") as out:
+        return prep_plan.prepare_and_split(_feature_rows(spark, tables_dir), out, test_size=0.2, seed=42)
+
+
+def export_train_test(spark, tables_dir):
+    """The prepared train and test sets as headered CSV files, read back with their types."""
+    with output_run(spark, "export_train_test") as out:
+        prep_plan.prepare_and_split(
+            _feature_rows(spark, tables_dir), out, test_size=0.2, seed=42, export_format="csv"
+        )
+        return prep_plan.read_csv_exports(spark, out)
+
+
+def feature_class_summary(spark, tables_dir):
+    """Mean and exact median of every feature within each class."""
+    return prep.class_summary(_feature_rows(spark, tables_dir))
 
 
 def split_class_counts(spark, tables_dir):
     """Rows per split and label of the prepared sets."""
-    prepared = prep_plan.prepare_and_split(
-        _feature_rows(spark, tables_dir), output_path(spark, "prepare_counts"), test_size=0.2, seed=42
-    )
-    return prep_plan.split_class_counts(prepared)
+    return prep_plan.split_class_counts(prepare_and_split(spark, tables_dir))
 
 
 def apply_fitted_preparation(spark, tables_dir):
     """Account features of new accounts prepared with statistics fitted on the feature rows."""
-    fitted = prep_plan.fit_preparation(_feature_rows(spark, tables_dir), output_path(spark, "fitted"))
+    with output_run(spark, "fitted") as out:
+        fitted = prep_plan.fit_preparation(_feature_rows(spark, tables_dir), out)
     stats = po.user_post_stats(_valid(spark, tables_dir))
     rows = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
     return prep_plan.apply_preparation(rows, fitted["medians"], fitted["scaler"])
@@ -370,7 +387,8 @@ def apply_fitted_preparation(spark, tables_dir):
 def end_to_end(spark, tables_dir):
     """Raw labelled files to standardised train and test sets, every stage written."""
     manifest, accounts, posts = _raw(spark, tables_dir)
-    return e2e.run(manifest, accounts, posts, output_path(spark, "end_to_end"), as_of=AS_OF)
+    with output_run(spark, "end_to_end") as out:
+        return e2e.run(manifest, accounts, posts, out, as_of=AS_OF)
 
 
 # ------------------------------------------------------------------ text similarity
@@ -398,14 +416,14 @@ def pairwise_similarity(spark, tables_dir):
 
 def nearest_post(spark, tables_dir):
     """Squared distance from each post to the same user's nearest other post."""
-    return sim.nearest_post(_valid(spark, tables_dir), k=5000, stage_dir=output_path(spark, "nearest_post"))
+    with output_run(spark, "nearest_post") as out:
+        return sim.nearest_post(_valid(spark, tables_dir), k=5000, stage_dir=out)
 
 
 def nearest_similarity(spark, tables_dir):
     """Per user, mean of one minus the nearest-neighbour squared distance."""
-    return sim.nearest_similarity(
-        _valid(spark, tables_dir), k=5000, stage_dir=output_path(spark, "nearest_similarity")
-    )
+    with output_run(spark, "nearest_similarity") as out:
+        return sim.nearest_similarity(_valid(spark, tables_dir), k=5000, stage_dir=out)
 
 
 def _similarity_stats(valid, similarity):
@@ -419,9 +437,11 @@ def _similarity_stats(valid, similarity):
 def user_similarity_stats(spark, tables_dir):
     """Per posting user: symbol shares, nearest-neighbour similarity and gaps, written."""
     valid = _valid(spark, tables_dir)
-    nearest = sim.nearest_similarity(valid, k=5000, stage_dir=output_path(spark, "user_similarity_stats_stage"))
+    with output_run(spark, "user_similarity_stats_stage") as stage:
+        nearest = sim.nearest_similarity(valid, k=5000, stage_dir=stage)
     stats = _similarity_stats(valid, nearest)
-    return write_parquet(stats, output_path(spark, "user_similarity_stats"))
+    with output_run(spark, "user_similarity_stats") as out:
+        return write_parquet(stats, out)
 
 
 def user_pairwise_similarity_stats(spark, tables_dir):
@@ -433,9 +453,8 @@ def user_pairwise_similarity_stats(spark, tables_dir):
 def account_similarity_features(spark, tables_dir):
     """Account features with text self-similarity in place of repetition."""
     valid = _valid(spark, tables_dir)
-    nearest = sim.nearest_similarity(
-        valid, k=5000, stage_dir=output_path(spark, "account_similarity_features", "stage")
-    )
+    with output_run(spark, "account_similarity_features") as stage:
+        nearest = sim.nearest_similarity(valid, k=5000, stage_dir=stage)
     stats = po.user_post_stats(valid).join(nearest, "user_id")
     features = acc.account_features(_profiles(spark, tables_dir), stats, AS_OF)
     similarity = F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")
@@ -462,10 +481,10 @@ def refresh_user_post_stats(spark, tables_dir):
     cutoff = F.lit("2010-01-01 00:00:00").cast("timestamp_ntz")
     parsed = parse_time(F.col("created_at"))
     early = parsed.isNotNull() & (parsed < cutoff)
-    store = UserStatsStore(spark, output_path(spark, "refresh_user_post_stats", _run_key(tables_dir)))
-    store.reset()
-    store.take_batch(posts.where(early), "A")
-    return store.take_batch(posts.where(~early | early.isNull()), "B")
+    with output_run(spark, "refresh_user_post_stats") as out:
+        store = UserStatsStore(spark, out)
+        store.take_batch(posts.where(early), "A")
+        return store.take_batch(posts.where(~early | early.isNull()), "B")
 
 
 def stream_ingest_posts(spark, tables_dir):
@@ -492,32 +511,34 @@ def stream_user_post_stats(spark, tables_dir):
 # ------------------------------------------------------------------ classifiers
 
 
-def _prepared_sets(spark, tables_dir, name):
-    prepared = prep_plan.prepare_and_split(
-        _feature_rows(spark, tables_dir), output_path(spark, name, "prepare"), test_size=0.2, seed=42
-    )
+def _prepared_sets(spark, tables_dir):
+    prepared = prepare_and_split(spark, tables_dir)
     return prepared.where(F.col("split") == "train"), prepared.where(F.col("split") == "test")
 
 
 def spam_classifier(spark, tables_dir):
     """Gradient-boosted trees trained on the prepared train set, scoring the test set; the
     model is saved."""
-    train, test = _prepared_sets(spark, tables_dir, "spam_classifier")
+    train, test = _prepared_sets(spark, tables_dir)
     model = classify.fit(train, "gradient_boosted_trees", seed=42)
-    model.write().overwrite().save(output_path(spark, "spam_classifier", "model"))
+    with output_run(spark, "spam_classifier") as out:
+        model.write().save(f"{out}/model")
     return classify.score(model, test)
 
 
 def classifier_comparison(spark, tables_dir):
     """Test-set accuracy, precision, recall, F1 and AUC of several classifiers."""
-    train, test = _prepared_sets(spark, tables_dir, "classifier_comparison")
+    train, test = _prepared_sets(spark, tables_dir)
     return classify.compare(train, test)
 
 
+def classifier_feature_importance(spark, tables_dir):
+    """Share of the impurity reduction that each feature brings to boosted trees."""
+    train, _ = _prepared_sets(spark, tables_dir)
+    return classify.importances(classify.fit(train, "gradient_boosted_trees", seed=42))
+
+
 def nearest_similarity_approx(spark, tables_dir):
-    """Nearest-neighbour similarity, with bucketed approximate search for users having more
-    than 1,000 distinct posts."""
-    return sim.nearest_similarity(
-        _valid(spark, tables_dir), k=5000, approx_above=1000,
-        stage_dir=output_path(spark, "nearest_similarity_approx"),
-    )
+    """Nearest-neighbour similarity, searched within buckets of about 256 posts of a user."""
+    with output_run(spark, "nearest_similarity_approx") as out:
+        return sim.nearest_similarity(_valid(spark, tables_dir), k=5000, approximate=True, stage_dir=out)

@@ -55,7 +55,7 @@ def _long_values(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int = 4096,
-                  collect_limit: int = 20000, max_passes: int = 80) -> DataFrame:
+                  collect_limit: int = 20000) -> DataFrame:
     """Exact median and non-null count of each feature, as a (feature, median, non_null) table.
 
     Distributed selection. For each target rank (two per feature: the middle pair), every pass
@@ -93,11 +93,8 @@ def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int =
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
         )
 
-    passes = 0
+    # A band's least and largest value fall in different buckets, so every pass narrows it.
     while targets:
-        passes += 1
-        if passes > max_passes:
-            raise RuntimeError("median selection did not converge")
         small = {key: t for key, t in targets.items() if t[3] <= collect_limit}
         if small:
             got = in_band(small).groupBy("feature", "which", "v").count().collect()
@@ -144,6 +141,20 @@ def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int =
     return spark.createDataFrame(out, _STAT_SCHEMA_MEDIAN)
 
 
+def class_summary(df: DataFrame, features: list[str] = FEATURES, label: str = "label") -> DataFrame:
+    """(label, feature, mean, median) for every class, over its non-null values.
+
+    A feature without values in a class has a row with nulls.
+    """
+    means = df.groupBy(label).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features])
+    rows = []
+    for r in means.collect():  # one row per class
+        medians = _stat_map(exact_medians(df.where(F.col(label).eqNullSafe(F.lit(r[label]))), features))
+        rows += [(r[label], c, r[c], medians[c]["median"]) for c in features]
+    kind = df.schema[label].dataType.simpleString()
+    return df.sparkSession.createDataFrame(rows, f"{label} {kind}, feature string, mean double, median double")
+
+
 def approx_medians(df: DataFrame, features: list[str] = FEATURES, accuracy: int = 10000) -> DataFrame:
     """Approximate medians (rank error about 1/accuracy) from one pass of quantile sketches."""
     spark = df.sparkSession
@@ -259,49 +270,56 @@ def _map_literal(values: dict[int, int], key: Column) -> Column:
     """Look up a small label -> value mapping as a literal map (bounded by the label count)."""
     pairs = []
     for k, v in sorted(values.items()):
-        pairs += [F.lit(k), F.lit(v)]
+        pairs += [F.lit(k), F.lit(v).cast("bigint")]
     return F.create_map(*pairs)[key]
 
 
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = "label",
-                     buckets: int = 1024) -> DataFrame:
+                     buckets: int = 1024, by: list[str] | None = None, most: int = 100_000) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-label sizes, reproducible for a seed.
 
-    Rows are ordered within their label by a seeded hash of all columns (ties by the columns
-    themselves, so identical rows are interchangeable). Instead of ranking each label in one
-    task, rows fall into ``buckets`` hash buckets; a small (label, bucket) count table locates
-    the bucket where each label's quota ends, and only that bucket is ranked.
+    Rows are ordered within their label by a seeded hash of the columns ``by`` (all, if none are
+    named; ties by all columns, so identical rows are interchangeable). No label is ranked in one
+    task: counts per range of hashes tell in which range a label's quota ends. That range is cut
+    into ``buckets`` (a power of two) again until it holds at most ``most`` rows, and only they
+    are ranked.
     """
     if label not in df.columns:
         raise ValueError(f"the table has no '{label}' column")
     if df.where(F.col(label).isNull()).limit(1).count():
         raise ValueError(f"'{label}' has missing values")
     cols = list(df.columns)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = df.withColumn("_key", key).withColumn("_bucket", F.pmod(F.col("_key"), F.lit(buckets)))
-    counts = keyed.groupBy(label, "_bucket").count().collect()  # at most labels x buckets rows
-    per_label: dict[int, dict[int, int]] = {}
-    for r in counts:
-        per_label.setdefault(r[label], {})[r["_bucket"]] = r["count"]
-    quotas = split_quotas({c: sum(b.values()) for c, b in per_label.items()}, test_size)
-    edge_bucket, edge_take = {}, {}
-    for c, by_bucket in per_label.items():
-        before = 0
-        edge_bucket[c], edge_take[c] = buckets, 0  # quota covers every bucket
-        for b in sorted(by_bucket):
-            if quotas[c] < before + by_bucket[b]:
-                edge_bucket[c], edge_take[c] = b, quotas[c] - before
-                break
-            before += by_bucket[b]
-    edge_b = _map_literal(edge_bucket, F.col(label))
-    edge_n = _map_literal(edge_take, F.col(label))
-    side = F.when(F.col("_bucket") < edge_b, F.lit("train")).otherwise(F.lit("test"))
-    settled = keyed.where(F.col("_bucket") != edge_b).withColumn("split", side)
-    order = Window.partitionBy(label, "_bucket").orderBy("_key", *cols)
-    edge = (
-        keyed.where(F.col("_bucket") == edge_b)
-        .withColumn("_pos", F.row_number().over(order))
-        .withColumn("split", F.when(F.col("_pos") <= edge_n, F.lit("train")).otherwise(F.lit("test")))
-        .drop("_pos")
-    )
-    return settled.unionByName(edge).drop("_key", "_bucket")
+    keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in by or cols]))
+    step, bits = buckets.bit_length() - 1, 0
+    edge: dict[int, int] = {}
+    take: dict[int, int] = {}
+    inside = keyed
+    while True:
+        bits += step
+        first_bits = F.shiftrightunsigned("_key", 64 - bits)
+        per_label: dict[int, dict[int, int]] = {}
+        # at most labels x buckets rows
+        for r in inside.groupBy(label, first_bits.alias("_range")).count().collect():
+            per_label.setdefault(r[label], {})[r["_range"]] = r["count"]
+        if not take:
+            take = split_quotas({c: sum(b.values()) for c, b in per_label.items()}, test_size)
+            edge = dict.fromkeys(take, 0)
+        largest = 0
+        for c in take:
+            ranges = per_label.get(c, {})
+            edge[c] = (edge[c] + 1) << step  # past the last range, if the quota covers them all
+            for b in sorted(ranges):
+                if take[c] < ranges[b]:
+                    edge[c], largest = b, max(largest, ranges[b])
+                    break
+                take[c] -= ranges[b]
+        if largest <= most or bits + step >= 63:
+            break
+        inside = keyed.where(first_bits == _map_literal(edge, F.col(label)))
+    edge_range, edge_take = _map_literal(edge, F.col(label)), _map_literal(take, F.col(label))
+    side = F.when(first_bits < edge_range, F.lit("train")).otherwise(F.lit("test"))
+    settled = keyed.where(first_bits != edge_range).withColumn("split", side)
+    order = Window.partitionBy(label).orderBy(F.shiftrightunsigned("_key", 1), "_key", *cols)
+    ranked = keyed.where(first_bits == edge_range).withColumn("_pos", F.row_number().over(order))
+    side = F.when(F.col("_pos") <= edge_take, F.lit("train")).otherwise(F.lit("test"))
+    return settled.unionByName(ranked.withColumn("split", side).drop("_pos")).drop("_key")

@@ -8,7 +8,12 @@ outputs elsewhere.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "botsift.output.dir"
 
@@ -37,6 +42,24 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+@contextmanager
+def output_run(spark: SparkSession, *parts: str) -> Iterator[str]:
+    """A new folder for one run's output, recorded as the current one once the run succeeds.
+
+    Tables returned by earlier runs stay readable, since no run writes to another's folder.
+    """
+    folder = output_path(spark, *parts, f"run-{uuid.uuid4().hex}")
+    yield folder
+    entry = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("finished"))
+    entry.write.mode("append").parquet(output_path(spark, *parts, "finished"))
+
+
+def current_output(spark: SparkSession, *parts: str) -> str:
+    """The folder of the latest successful run under this name."""
+    runs = spark.read.parquet(output_path(spark, *parts, "finished"))
+    return runs.agg(F.max_by("folder", "finished")).first()[0]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
