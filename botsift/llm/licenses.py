@@ -8,6 +8,7 @@ that find a partner is its coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -137,9 +138,8 @@ class _Template:
     def __init__(self, name: str, text: str):
         self.name, self.words = name, WORD.findall(text.lower())
         counts = Counter(self.words)
-        told = [w for w in self.words if w not in PLAIN] or self.words
-        #: Any text that covers most of the template has one of these few words.
-        self.marks = sorted(set(told), key=lambda w: (counts[w], -len(w), w))
+        #: Any text that covers most of the template has one of the first few of these words.
+        self.marks = sorted(counts, key=lambda w: (w in PLAIN, counts[w], -len(w), w))
 
 
 def scanner(templates: tuple[tuple[str, str], ...], least: float):
@@ -148,7 +148,7 @@ def scanner(templates: tuple[tuple[str, str], ...], least: float):
     by_mark: dict[str, list[_Template]] = {}
     for t in known:
         # So many words can be missing before the coverage is too low; one mark more than that can't.
-        for w in t.marks[: int((1 - least) * len(t.words)) + 1]:
+        for w in t.marks[: len(t.words) - math.ceil(least * len(t.words) - 1e-9) + 1]:
             by_mark.setdefault(w, []).append(t)
     longest = sorted(by_mark, key=len, reverse=True)
     any_mark = re.compile(r"(?<![a-z0-9])(?:" + "|".join(map(re.escape, longest)) + r")(?![a-z0-9])")

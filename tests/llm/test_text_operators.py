@@ -82,6 +82,15 @@ def test_license_notices(spark):
     assert len(notices[2]) == 1 and notices[2][0][1] == "MIT" and notices[3] == notices[4] == []
 
 
+def named(text):
+    return [(text[start:end], name) for start, end, name, _ in licenses.scanner(licenses.TEMPLATES, 0.8)(text)]
+
+
+@pytest.mark.parametrize("first", ["Licensed", "Distributed", "Released"])
+def test_a_notice_may_differ_in_its_first_word(first):
+    assert [name for _, name in named(f"Some prose. {first} under the MIT License.")] == ["MIT"]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000, 4097])
 def test_permutation_is_one_to_one(size):
     assert sorted(token_shards.permute(np.arange(size), size, 9).tolist()) == list(range(size))
