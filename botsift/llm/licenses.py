@@ -142,6 +142,33 @@ class _Template:
         self.marks = sorted(counts, key=lambda w: (w in PLAIN, counts[w], -len(w), w))
 
 
+def _match(t: _Template, words: list[str], start: int, end: int, least: float) -> list[Pair]:
+    """Partners of the template's words in ``words[start:end]``, if they make a notice."""
+    pairs = _close(align(t.words, words[start:end]), least * len(t.words))
+    if len(pairs) < least * len(t.words) or pairs[-1][1] - pairs[0][1] >= 2 * len(t.words):
+        return []
+    return [(a, start + b) for a, b in pairs]
+
+
+def _notices(t: _Template, words: list[str], places: list[int], least: float) -> Iterator[tuple[int, int, int]]:
+    """``(words in common, first word, last word)`` of the template's notices near ``places``."""
+    size, done = len(t.words), 0
+    # Few words left over in the text, and many in common.
+    worth = lambda pairs: 2 * len(pairs) - (pairs[-1][1] - pairs[0][1]) if pairs else -2 * size
+    for k in places:
+        if k < done:
+            continue
+        # In a notice that directly follows another, words are unique only within its own length.
+        own = max(done, k - t.words.index(words[k]))
+        start = max(done, k - size)
+        pairs = max(_match(t, words, own, own + size, least), _match(t, words, start, k + 2 * size, least), key=worth)
+        while pairs:
+            first, last = pairs[0][1], pairs[-1][1]
+            yield len(pairs), first, last
+            done = max(done, last + 1)
+            pairs = _match(t, words, start, first, least)
+
+
 def scanner(templates: tuple[tuple[str, str], ...], least: float):
     """A function that gives a text's ``(start, end, licence, coverage)``, best ones first chosen."""
     known = [_Template(*t) for t in templates]
@@ -165,19 +192,9 @@ def scanner(templates: tuple[tuple[str, str], ...], least: float):
             for t in by_mark.get(w, ()):
                 near.setdefault(known.index(t), []).append(k)
         fits = []
-        for n, places in near.items():
-            t = known[n]
-            size, done = len(t.words), -1
-            for k in places:
-                if k < done:
-                    continue
-                start = max(0, k - size, done)
-                pairs = _close(align(t.words, words[start : k + 2 * size]), least * size)
-                if len(pairs) >= least * size:
-                    first, last = start + min(b for _, b in pairs), start + max(b for _, b in pairs)
-                    if last - first < 2 * size:
-                        fits.append((len(pairs), len(pairs) / size, first, last, t.name))
-                        done = last + 1
+        for at, places in near.items():
+            t = known[at]
+            fits += [(n, n / len(t.words), first, last, t.name) for n, first, last in _notices(t, words, places, least)]
         chosen: list[tuple[int, int, str, float]] = []
         taken: list[tuple[int, int]] = []
         for _, coverage, first, last, name in sorted(fits, key=lambda x: (-x[0], -x[1], x[2:])):

@@ -91,6 +91,13 @@ def test_a_notice_may_differ_in_its_first_word(first):
     assert [name for _, name in named(f"Some prose. {first} under the MIT License.")] == ["MIT"]
 
 
+@pytest.mark.parametrize("text", [licenses.TEMPLATES[2][1], licenses.TEMPLATES[3][1]])
+@pytest.mark.parametrize("copies", [2, 3, 5])
+def test_each_of_several_notices_in_a_row_is_found(text, copies):
+    whole = "Some prose comes first.\n" + f"{text}\n" * copies + "More prose."
+    assert named(whole) == [(text.rstrip("."), "MIT")] * copies
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000, 4097])
 def test_permutation_is_one_to_one(size):
     assert sorted(token_shards.permute(np.arange(size), size, 9).tolist()) == list(range(size))
