@@ -17,6 +17,64 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, kind, versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            title = f"GNU {kind}General Public License"
+            yield name, f"This work is licensed under the {title}, version {version}."
+            yield name, f"Licensed under the {title}, version {version}."
+            yield name, f"Licensed under version {version} of the {title}."
+            yield name, f"Licensed under the {title} v{version}."
+            yield name, f"Licensed under the {short} {version}."
+            yield name, f"Licensed under the {short}, version {version}."
+            yield name, f"Licensed under {short}v{version}."
+            yield name, (
+                "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                f"{title} as published by the Free Software Foundation, either version {version} of the License, or "
+                "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
+                "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+                f"PURPOSE. See the {title} for more details."
+            )
+    yield "LGPL-2.0", "Licensed under the GNU Library General Public License, version 2."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    kinds = {
+        "BY": ["Attribution"],
+        "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+        "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivatives"],
+        "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+        "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"],
+        "BY-NC-ND": [
+            "Attribution-NonCommercial-NoDerivatives",
+            "Attribution-NonCommercial-NoDerivs",
+            "Attribution-Non-Commercial-No Derivatives",
+        ],
+    }
+    for short, titles in kinds.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            name = f"CC-{short}-{version}"
+            yield name, f"Licensed under CC {short} {version}."
+            scope = {"4.0": "International ", "3.0": "Unported "}.get(version, "")
+            for title in titles:
+                yield name, f"This work is licensed under a Creative Commons {title} {version} {scope}License."
+                yield name, f"Licensed under a Creative Commons {title} {version} {scope}License."
+                yield name, f"Licensed under Creative Commons {title} {version}."
+    yield "CC0-1.0", "Licensed under CC0 1.0."
+    yield "CC0-1.0", "Released under the CC0 1.0 Universal Public Domain Dedication."
+    yield "CC0-1.0", "Licensed under Creative Commons Zero 1.0."
+
+
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met: Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
 #: Notices as their publishers word them: licence id, and the notice's text.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -43,34 +101,43 @@ TEMPLATES = (
         "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
         "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("BSD-2-Clause", BSD),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
-        "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
-        "PURPOSE. See the GNU General Public License for more details.",
+        "BSD-3-Clause",
+        f"{BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License."),
     (
-        "CC-BY-4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "Licensed under the MPL 2.0."),
     (
-        "CC-BY-SA-4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
-        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
-        "documentation and/or other materials provided with the distribution.",
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, version 1.1."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Licensed under Apache 2.0."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 )
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+#: Words that turn a licence into another one. A notice has exactly those of its template.
+VARIANTS = frozenset(
+    "nc noncommercial commercial sa sharealike alike nd noderivatives noderivs derivatives lesser affero".split()
+)
+#: Names of licences. Those in a template are in its notices.
+NAMES = frozenset(
+    "apache mit isc bsd mozilla mpl gnu gpl lgpl agpl library cc cc0 by creative attribution zero unencumbered neither".split()
+)
+VERSION = re.compile(r"(?:[al]?gpl)?v?[0-9]+(?:\.[0-9]+)*")
 #: Words that all kinds of texts use, and that say nothing of a licence.
 PLAIN = frozenset(
     "a above all an and any are as at be but by can code copy file for form free from general hope in is it later "
@@ -134,9 +201,17 @@ def _close(pairs: list[Pair], least: float) -> list[Pair]:
     return pairs
 
 
+def _plain_version(word: str) -> str:
+    """``v3``, ``3.0`` and ``v3.0`` as ``3``; other words as they are."""
+    if word[-1].isdigit() and VERSION.fullmatch(word):
+        return re.sub(r"^v|(\.0)+$", "", word)
+    return word
+
+
 class _Template:
     def __init__(self, name: str, text: str):
-        self.name, self.words = name, WORD.findall(text.lower())
+        self.name, self.words = name, [_plain_version(w) for w in WORD.findall(text.lower())]
+        self.told = {w for w in self.words if w in VARIANTS or w in NAMES or VERSION.fullmatch(w)}
         counts = Counter(self.words)
         #: Any text that covers most of the template has one of the first few of these words.
         self.marks = sorted(counts, key=lambda w: (w in PLAIN, counts[w], -len(w), w))
@@ -144,9 +219,14 @@ class _Template:
 
 def _match(t: _Template, words: list[str], start: int, end: int, least: float) -> list[Pair]:
     """Partners of the template's words in ``words[start:end]``, if they make a notice."""
+    if not t.told.issubset(words[start:end]):
+        return []
     pairs = _close(align(t.words, words[start:end]), least * len(t.words))
     if len(pairs) < least * len(t.words) or pairs[-1][1] - pairs[0][1] >= 2 * len(t.words):
         return []
+    held = {t.words[a] for a, _ in pairs}
+    if not t.told <= held or VARIANTS.intersection(words[start + pairs[0][1] : start + pairs[-1][1] + 1]) - t.told:
+        return []
     return [(a, start + b) for a, b in pairs]
 
 
@@ -186,7 +266,7 @@ def scanner(templates: tuple[tuple[str, str], ...], least: float):
         if not any_mark.search(low):
             return []
         found = list(WORD.finditer(low))
-        words = [m[0] for m in found]
+        words = [_plain_version(m[0]) for m in found]
         near: dict[int, list[int]] = {}
         for k, w in enumerate(words):
             for t in by_mark.get(w, ()):
@@ -213,7 +293,7 @@ def find_licenses(
 
     ``notices`` is an array of ``(start, end, license, coverage)`` by start; places are code
     points, and the end is exclusive. A notice covers at least the share ``least`` of a template's
-    words. Where several templates fit the same words, the one with most words in common is named,
+    words, among them all that tell licences apart: names, versions and variants. Where several templates fit the same words, the one with most words in common is named,
     and on a tie the one that comes first by coverage, place and name. Null and empty texts have
     no notices. Repeated rows are answered each, other columns are ignored, and an empty table
     gives no rows.

@@ -91,6 +91,38 @@ def test_a_notice_may_differ_in_its_first_word(first):
     assert [name for _, name in named(f"Some prose. {first} under the MIT License.")] == ["MIT"]
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+            "CC-BY-NC-4.0",
+        ),
+        ("Licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Licensed under the GNU General Public License v3.0.", "GPL-3.0"),
+        ("Distributed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("Licensed under GPLv2.", "GPL-2.0"),
+        ("Licensed under the Mozilla Public License, version 2.0.", "MPL-2.0"),
+        ("Licensed under the ISC License.", "ISC"),
+        ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Licensed under CC0 1.0.", "CC0-1.0"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ],
+)
+def test_variants_and_versions_are_told_apart(text, name):
+    assert [n for _, n in named(f"Some prose. {text} More prose.")] == [name]
+
+
+def test_every_template_is_its_own_licence():
+    scan = licenses.scanner(licenses.TEMPLATES, 0.8)
+    assert [n for _, t in licenses.TEMPLATES for *_, n, _ in scan(t)] == [n for n, _ in licenses.TEMPLATES]
+
+
 @pytest.mark.parametrize("text", [licenses.TEMPLATES[2][1], licenses.TEMPLATES[3][1]])
 @pytest.mark.parametrize("copies", [2, 3, 5])
 def test_each_of_several_notices_in_a_row_is_found(text, copies):
