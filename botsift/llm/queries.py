@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import (
+    bpe,
     decontamination,
     licenses,
     mixing,
@@ -15,7 +17,9 @@ from botsift.llm import (
     repeated_passages,
     rule_ensemble,
     secrets,
+    source_divergence,
     target_likeness,
+    target_resampling,
     token_shards,
     url_filter,
 )
@@ -25,6 +29,9 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 #: Shares of all tokens that the training data is to have in each language.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: A vocabulary with its merges and its way of splitting texts.
+TOKENIZER = "byte_bpe_50k.json"
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text()
 #: Mean log ratio below which a text isn't like the trusted ones.
 LEAST_LIKENESS = -0.1
 
@@ -96,9 +103,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The tokenizer's ranks, from a folder that ``TOKENIZER_DIR`` names if none is given."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
+    """A tokenizer's file, from a folder that ``TOKENIZER_DIR`` names if none is given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -126,3 +133,26 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that a document shares with an earlier one."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words and more, likelier the more they resemble the benchmark."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return target_resampling.resample(documents, benchmark, percent=10, seed=2024)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and each one's typical words."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and give digests of both."""
+    definition = vocabulary(name=TOKENIZER).decode("utf-8")
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), definition)
+    return bpe.decode(encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
