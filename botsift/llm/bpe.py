@@ -50,12 +50,12 @@ class Encoder:
         kinds = model["type"], (parsed["pre_tokenizer"] or {}).get("type"), parsed["normalizer"]
         if kinds != ("BPE", "ByteLevel", None) or parsed["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("only plain byte-level BPE vocabularies are supported")
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in parsed["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.ids = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in self.special}
-        self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         if len(self.ids.keys() & {bytes([b]) for b in range(256)}) < 256:
             raise ValueError("the vocabulary lacks single bytes")
+        self.longest = max(map(len, self.ids))
         self.lengths = {i: len(token) for token, i in self.ids.items()} | {-1: 0}
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
@@ -89,37 +89,43 @@ class Encoder:
             for right, right_until in self._edge(two, 0)
         )
 
-    def _ends_in(self, word: bytes, start: int, end: int, last: list[int]) -> int | None:
-        """The token ``word[start:end]``, if it is one and stays apart from the last one before it."""
-        token = self.ids.get(word[start:end])
-        if token is None or not start:
-            return token
-        pair = last[start] << 32 | token
-        apart = self.apart.get(pair)
-        if apart is None:
-            apart = self.apart[pair] = self.stay_apart(last[start], token)
-        return token if apart else None
+    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
+        """The last token of ``word[:end]``, given those of all shorter prefixes."""
+        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+            token = self.ids.get(word[start:end])
+            if token is not None and start:
+                pair = last[start] << 32 | token
+                if pair not in self.apart:
+                    self.apart[pair] = self.stay_apart(last[start], token)
+                if not self.apart[pair]:
+                    continue
+            if token is not None:
+                return token
+        raise ValueError("no token fits")
 
     def add_words(self, words: set[str]) -> None:
         """Encode words that aren't known yet, in the depth-first order of their trie."""
-        last, before, lengths = [-1], b"", self.lengths
-        for word, text in sorted((text.encode("utf-8", "replace"), text) for text in words):
-            shared = len(os.path.commonprefix((before, word)))
+        last, before, ids, apart, lengths = [-1], b"", self.ids, self.apart, self.lengths
+        for word in sorted([text.encode() for text in words]):
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :]
+            token = last[-1]
             for end in range(shared + 1, len(word) + 1):
-                # Mostly, the token before grows by this byte.
-                start = end - 1 - lengths[last[-1]]
-                token = self._ends_in(word, start, end, last)
-                while token is None:
-                    start = start + 1 if start < end - 1 else 0
-                    token = self._ends_in(word, start, end, last)
+                # Mostly, the token before grows by this byte, or the byte starts a new one.
+                start = end - 1 - lengths[token]
+                grown = ids.get(word[start:end])
+                if grown is not None and (not start or apart.get(last[start] << 32 | grown)):
+                    token = grown
+                else:
+                    token = self._last_token(word, end, last)
                 last.append(token)
-            tokens, end = array("i"), len(word)
+            tokens, end = [token], len(word) - lengths[token]
             while end:
                 tokens.append(last[end])
                 end -= lengths[last[end]]
-            tokens.reverse()
-            self.words[text], before = tokens.tobytes(), word
+            self.words[word.decode()], before = array("i", tokens[::-1]).tobytes(), word
 
     def split(self, text: str) -> list[str]:
         """The words of a text, as the library splits it.
@@ -153,13 +159,26 @@ class Encoder:
         """The token ids of each text; special tokens that it spells out count as such."""
         parts = [self.at_special.split(text) if self.special else [text] for text in texts]
         plain = iter(self._encode_plain([p for row in parts for p in row[::2]]))
-        special = {text: array("i", [i]).tobytes() for text, i in self.special.items()}
-        joined = (b"".join(special[p] if k % 2 else next(plain) for k, p in enumerate(row)) for row in parts)
+        joined = (b"".join(self.special[p] if k % 2 else next(plain) for k, p in enumerate(row)) for row in parts)
         return [np.frombuffer(ids, np.int32) for ids in joined]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of these ids; unknown ones are passed over, and broken characters replaced."""
-        return b"".join(self.bytes.get(i, b"") for i in ids).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def token_bytes(definition: str) -> np.ndarray:
+    """What each id stands for, and nothing for the last entry."""
+    parsed, letters = json.loads(definition), byte_letters()
+    special = {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+    tokens = {i: bytes(letters[c] for c in token) for token, i in parsed["model"]["vocab"].items() if i not in special} | special
+    table = np.full(max(tokens) + 2, b"", object)
+    for i, token in tokens.items():
+        table[i] = token
+    return table
+
+
+def decode_ids(ids: np.ndarray, table: np.ndarray) -> str:
+    """The text of these ids; unknown ones are passed over, and broken characters replaced."""
+    known = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)
+    return b"".join(table[known]).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -214,9 +233,12 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        table = token_bytes(shared.value)
         for batch in batches:
-            texts = [None if ids.as_py() is None else encoder.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) for ids in batch["ids"]]
+            lists = batch["ids"]
+            flat, present = lists.flatten().fill_null(-1).to_numpy(), lists.is_valid().to_pylist()
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            texts = [decode_ids(ids, table) if held else None for ids, held in zip(np.split(flat, ends[:-1]), present)]
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), pa.array(texts, pa.string())], [*kept, "text"])
 

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from botsift.llm.bpe import Encoder, decode, encode
+from botsift.llm.bpe import Encoder, decode, decode_ids, encode, token_bytes
 from botsift.llm.queries import TOKENIZER, vocabulary
 
 PIECES = ["a", "b", " ", "  ", "\n", "\t", " \n", "<|endoftext|>", "<|", "é", "ה", "中文", "1", "½", "՘", "​"]
@@ -21,14 +22,15 @@ def definition():
 
 @pytest.fixture(scope="module")
 def both(definition):
-    return Encoder(definition), Tokenizer.from_str(definition)
+    table = token_bytes(definition)
+    return Encoder(definition), Tokenizer.from_str(definition), lambda ids: decode_ids(np.array(ids, int), table)
 
 
 def assert_same(both, texts):
-    encoder, library = both
+    encoder, library, decoded = both
     for text, ids, wanted in zip(texts, encoder.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
         assert ids.tolist() == wanted.ids, repr(text[:200])
-        assert encoder.decode(wanted.ids) == library.decode(wanted.ids, skip_special_tokens=False)
+        assert decoded(wanted.ids) == library.decode(wanted.ids, skip_special_tokens=False)
 
 
 def test_odd_pieces_in_any_order(both):
@@ -47,11 +49,11 @@ def test_very_long_words(both):
 
 
 def test_any_ids_decode_alike(both):
-    encoder, library = both
+    _, library, decoded = both
     rng = random.Random(2)
     for _ in range(2000):
         ids = rng.choices(range(library.get_vocab_size() + 5), k=6)
-        assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert decoded(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_tables_keep_their_other_columns(spark, definition, both):
