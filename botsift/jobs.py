@@ -15,6 +15,7 @@ from botsift.operators import accounts as acc
 from botsift.operators import classify
 from botsift.operators import posts as po
 from botsift.operators import prepare as prep
+from botsift.operators import shift
 from botsift.operators import similarity as sim
 from botsift.plans import end_to_end as e2e
 from botsift.plans import ingest
@@ -365,6 +366,13 @@ def export_train_test(spark, tables_dir):
         return prep_plan.read_csv_exports(spark, out)
 
 
+def training_feature_shift(spark, tables_dir):
+    """Per feature, the largest gap between its distributions in the training table and in new accounts."""
+    new = account_features(spark, tables_dir)
+    with output_run(spark, "training_feature_shift") as out:
+        return shift.distribution_distance(_feature_rows(spark, tables_dir), new, out)
+
+
 def feature_class_summary(spark, tables_dir):
     """Mean and exact median of every feature within each class."""
     return prep.class_summary(_feature_rows(spark, tables_dir))
@@ -532,6 +540,13 @@ def classifier_comparison(spark, tables_dir):
     return classify.compare(train, test)
 
 
+def account_spam_scores(spark, tables_dir):
+    """A spam score for every account, by models that never saw that account, written."""
+    features = account_features(spark, tables_dir)
+    with output_run(spark, "account_spam_scores") as out:
+        return write_parquet(classify.cross_fitted_scores(features, seed=42), out)
+
+
 def classifier_feature_importance(spark, tables_dir):
     """Share of the impurity reduction that each feature brings to boosted trees."""
     train, _ = _prepared_sets(spark, tables_dir)

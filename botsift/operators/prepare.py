@@ -8,7 +8,9 @@ become literals in the expressions applied to every row.
 from __future__ import annotations
 
 import math
+import struct
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,99 +48,70 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 # Medians
 
 
-def _long_values(df: DataFrame, features: list[str]) -> DataFrame:
-    """(feature, v) pairs for the non-null values of each feature column."""
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features
-    ])
-    return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+def _sortable(value: float) -> int:
+    """A whole number for each double, in the same order."""
+    (bits,) = struct.unpack("<q", struct.pack("<d", value + 0.0))
+    return bits if bits >= 0 else -(bits & 0x7FFFFFFFFFFFFFFF)
 
 
-def exact_medians(df: DataFrame, features: list[str] = FEATURES, buckets: int = 4096,
-                  collect_limit: int = 20000) -> DataFrame:
+def _double(number: int) -> float:
+    """The double that :func:`_sortable` gives this number."""
+    return struct.unpack("<d", struct.pack("<Q", number if number >= 0 else -number | 1 << 63))[0]
+
+
+def _cuts(low: float, high: float, parts: int) -> list[float]:
+    """Bounds of up to ``parts`` ranges that hold equally many doubles from ``low`` to ``high``."""
+    first, last = _sortable(low), _sortable(high) + 1
+    cuts = map(_double, sorted({first + (last - first) * k // parts for k in range(parts)}))
+    return [-math.inf, *(c for c in cuts if -math.inf < c < math.inf), math.inf]
+
+
+def exact_medians(df: DataFrame, features: list[str] = FEATURES, parts: int = 1024) -> DataFrame:
     """Exact median and non-null count of each feature, as a (feature, median, non_null) table.
 
-    Distributed selection. For each target rank (two per feature: the middle pair), every pass
-    histograms the values still in play into ``buckets`` equal-width buckets, keeps the bucket
-    holding the rank and narrows to that bucket's observed minimum and maximum. Once a target's
-    band holds at most ``collect_limit`` values, those values are fetched and the rank is read
-    off directly. Each pass is a partially aggregated scan whose result is bounded by
-    ``buckets`` rows per target, so no task ever holds all distinct values of a column. An even
-    count takes the midpoint of the two middle values.
+    Radix selection. Doubles in order are whole numbers of 64 bits, and each pass cuts the range
+    that holds a feature's middle value into ``parts`` ranges of equally many doubles. It counts the
+    values in each and goes on with the range of the middle one. So with 1,024 parts (10 bits) at most
+    seven passes are needed, whatever the values, infinities included; mostly it is two or three,
+    since a range shrinks to the values found in it. A pass is a partially aggregated scan, of which
+    ``parts`` rows for each feature reach the driver. An even count takes the midpoint of the two
+    middle values. NaN counts as infinity.
     """
     spark = df.sparkSession
-    values = _long_values(df, features)
-    first = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).collect()
-    stats = {r["feature"]: r for r in first}
-    # (feature, which) -> [lo, hi, rank among the values in [lo, hi], values in [lo, hi]]
-    targets: dict[tuple[str, int], list] = {}
-    found: dict[tuple[str, int], float] = {}
-    for f in features:
-        r = stats.get(f)
-        if r is None or r["n"] == 0:
-            continue
-        for which, k in enumerate(((r["n"] - 1) // 2, r["n"] // 2)):
-            if r["lo"] == r["hi"]:
-                found[(f, which)] = r["lo"]
-            else:
-                targets[(f, which)] = [r["lo"], r["hi"], k, r["n"]]
-
-    def in_band(selected):
-        rows = [(f, w, t[0], t[1]) for (f, w), t in selected.items()]
-        # At most two rows per feature column: a broadcast of proven size.
-        tdf = spark.createDataFrame(rows, "feature string, which int, lo double, hi double")
-        return values.join(F.broadcast(tdf), "feature").where(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        )
-
-    # A band's least and largest value fall in different buckets, so every pass narrows it.
-    while targets:
-        small = {key: t for key, t in targets.items() if t[3] <= collect_limit}
-        if small:
-            got = in_band(small).groupBy("feature", "which", "v").count().collect()
-            by_target: dict[tuple[str, int], list] = {}
-            for g in got:
-                by_target.setdefault((g["feature"], g["which"]), []).append((g["v"], g["count"]))
-            for key, pairs in by_target.items():
-                k = targets[key][2]
-                for v, c in sorted(pairs):
-                    if k < c:
-                        found[key] = v
-                        break
-                    k -= c
-                del targets[key]
-            continue
-        pos = (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(float(buckets))
-        bucket = F.least(F.floor(pos), F.lit(buckets - 1)).cast("int")
-        hist = (
-            in_band(targets).groupBy("feature", "which", bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-            .collect()
-        )
-        per_target: dict[tuple[str, int], list] = {}
-        for h in hist:
-            per_target.setdefault((h["feature"], h["which"]), []).append(h)
-        for key, hs in per_target.items():
-            k = targets[key][2]
-            before = 0
-            for h in sorted(hs, key=lambda h: h["b"]):
-                if k < before + h["c"]:
-                    if h["bmin"] == h["bmax"]:
-                        found[key] = h["bmin"]
-                        del targets[key]
-                    else:
-                        targets[key] = [h["bmin"], h["bmax"], k - before, h["c"]]
+    # Adding 0.0 turns -0.0, which a search takes for a smaller number, into 0.0.
+    value = lambda c: F.when(F.isnan(c.cast("double")), F.lit(math.inf)).otherwise(c.cast("double") + F.lit(0.0))
+    values = df.select(*[value(F.col(c)).alias(f"v{k}") for k, c in enumerate(features)])
+    first = values.agg(*[x for c in values.columns for x in (F.count(c), F.min(c), F.max(c))]).first()
+    counts = {k: first[3 * k] for k in range(len(features))}
+    bands = {k: (first[3 * k + 1], first[3 * k + 2]) for k in counts if counts[k]}
+    middle: dict[int, list[float]] = {}
+    # Infinity can only be the end of a range, so it gets the one that is kept for NaN.
+    finite = lambda v: F.when(v < math.inf, v).otherwise(F.lit(math.nan))
+    while bands:
+        at = sorted(bands)
+        cut = Bucketizer(
+            splitsArray=[_cuts(*bands[k], parts) for k in at],
+            inputCols=[f"f{k}" for k in at], outputCols=[f"b{k}" for k in at], handleInvalid="keep",
+        ).transform(values.withColumns({f"f{k}": finite(F.col(f"v{k}")) for k in at}))
+        placed = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"b{k}").alias("b"), F.col(f"v{k}").alias("v")) for k in at])
+        found = cut.select(F.inline(placed)).where("v is not null").groupBy("k", "b")
+        found = found.agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        for k in at:
+            before, ranges = 0, sorted((r for r in found if r["k"] == k), key=lambda r: r["b"])
+            wanted = (counts[k] - 1) // 2
+            for place, r in enumerate(ranges):
+                if wanted < before + r["n"]:
                     break
-                before += h["c"]
-    out = []
-    for f in features:
-        r = stats.get(f)
-        n = 0 if r is None else r["n"]
-        med = None if n == 0 else (found[(f, 0)] + found[(f, 1)]) / 2.0
-        out.append((f, med, n))
-    return spark.createDataFrame(out, _STAT_SCHEMA_MEDIAN)
+                before += r["n"]
+            if r["low"] == r["high"]:
+                # The other middle value is the same or the next one.
+                same = counts[k] // 2 < before + r["n"]
+                middle[k] = [r["low"], r["low"] if same else ranges[place + 1]["low"]]
+                del bands[k]
+            else:
+                bands[k] = r["low"], r["high"]
+    rows = [(c, sum(middle[k]) / 2 if k in middle else None, counts[k]) for k, c in enumerate(features)]
+    return spark.createDataFrame(rows, _STAT_SCHEMA_MEDIAN)
 
 
 def class_summary(df: DataFrame, features: list[str] = FEATURES, label: str = "label") -> DataFrame:

@@ -5,6 +5,7 @@ Outputs below ``out_dir``:
 * ``<kind>``            the labelled records (Parquet), replaced on every run
 * ``audit/gate``        per listed file: width and status
 * ``audit/reconciliation``  per listed file: physical, loaded and missing lines
+* ``audit/absent``      listed files that weren't found, when reading from file paths
 * ``rejected``          every raw line not loaded, with its reason
 
 The job fails, after writing the audit, when no file of the kind is accepted.
@@ -12,7 +13,7 @@ The job fails, after writing the audit, when no file of the kind is accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.session import write_parquet
@@ -65,3 +66,26 @@ def ingest_labelled(manifest: DataFrame, account_lines: DataFrame, post_lines: D
     lines = account_lines if kind == "accounts" else post_lines
     records = labelled_records(lines, kind, written["profiles"], written["gate"])
     return write_parquet(records, f"{out_dir}/{kind}")
+
+
+def ingest_from_paths(spark: SparkSession, manifest: DataFrame, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Load the listed text files below ``root`` into one labelled table for each kind.
+
+    ``manifest(path, kind, label, source_rank)`` lists the files; others are never read. An absent
+    file is reported in the audit, with the status ``no_data``, and the rest still load. The audit is
+    written before the job fails for a kind without an accepted file. Returns the written tables
+    ``posts`` and ``accounts``, whose ``path`` is the listed one.
+    """
+    listed = manifest.select("kind", "path").collect()
+    lines, absent = {}, []
+    for kind in dl.FIELDS:
+        lines[kind], missing = dl.lines_from_files(spark, root, [r["path"] for r in listed if r["kind"] == kind])
+        absent += [(path, kind) for path in missing]
+    write_parquet(spark.createDataFrame(absent, "path string, kind string"), f"{out_dir}/audit/absent")
+    written = write_audit(manifest, lines["accounts"], lines["posts"], out_dir)
+    for kind in lines:
+        require_accepted(written["gate"], kind)
+    return {
+        kind: write_parquet(labelled_records(rows, kind, written["profiles"], written["gate"]), f"{out_dir}/{kind}")
+        for kind, rows in lines.items()
+    }

@@ -76,3 +76,26 @@ def test_trees_reach_their_accuracy_and_tell_which_features_matter(spark, rows,
     best = sorted(shares, key=shares.get)[-5:]
     few = classify.fit(train, features=best)
     assert classify.evaluate(classify.score(few, test, best))["accuracy"] >= 0.8
+
+
+def test_spam_scores_never_depend_on_the_users_own_labels(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 200).alias("user_id"), (F.col("id") % 2).cast("int").alias("label"),
+        *[((F.col("id") % 200) * (k + 1) % 17 + 9.0 * (F.col("id") % 2)).alias(c) for k, c in enumerate(FEATURES)],
+    ).coalesce(1)
+    flipped = rows.withColumn("label", F.when(F.col("user_id") == 7, 1 - F.col("label")).otherwise(F.col("label")))
+    scores = lambda df: sorted(map(tuple, classify.cross_fitted_scores(df, "logistic_regression").collect()))
+    before, after = scores(rows), scores(flipped)
+    assert len(before) == 600
+    assert sorted(r[2:] for r in before if r[0] == 7) == sorted(r[2:] for r in after if r[0] == 7)
+    assert [r[:2] for r in before] != [r[:2] for r in after]
+    assert sum(r[1] == r[3] for r in before) > 570
+
+
+def test_every_account_gets_a_score(spark, small_tables):
+    scored = jobs.account_spam_scores(spark, small_tables)
+    rows = scored.collect()
+    labels = Counter(r.label for r in rows)
+    assert len(rows) == spark.read.parquet(f"{small_tables}/profiles.parquet").count()
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
+    assert sum(r.label == r.predicted for r in rows) / len(rows) > max(0.8, labels.most_common(1)[0][1] / len(rows))

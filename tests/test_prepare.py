@@ -1,5 +1,6 @@
 import math
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,13 +37,23 @@ def test_exact_median_matches_sorting(spark, n):
     random.seed(n)
     values = [random.choice([0.0, 1.5, random.expovariate(0.01), -random.random() * 1e6]) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    # a small bucket count and collect limit force several refinement passes
-    got = prep.exact_medians(df, ["v"], buckets=4, collect_limit=3).collect()[0]
+    # few parts force many passes
+    got = prep.exact_medians(df, ["v"], parts=16).collect()[0]
     s = sorted(values)
     expected = (s[(n - 1) // 2] + s[n // 2]) / 2
     assert got.median == expected and got.non_null == n
 
 
+@pytest.mark.parametrize("values", [
+    [math.inf] * 3 + [1.0, 2.0], [-math.inf, -math.inf, 5.0], [math.inf, sys.float_info.max], [-math.inf, math.inf, 0.0],
+    [-sys.float_info.max, -math.inf, -1.0, -0.0, 0.0, 5e-324, 1e300], [-1e308, 1e308, 3.0, 4.0] + [float(k) for k in range(60)],
+])
+def test_exact_median_ends_with_extreme_values(spark, values):
+    got = prep.exact_medians(spark.createDataFrame([(v,) for v in values], "v double"), ["v"]).collect()[0]
+    s, n = sorted(values), len(values)
+    assert (got.median, got.non_null) == ((s[(n - 1) // 2] + s[n // 2]) / 2, n)
+
+
 def test_median_of_empty_column_is_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "v double")
     assert prep.exact_medians(df, ["v"]).collect()[0].median is None
