@@ -33,11 +33,11 @@ class Patterns:
         self.shifts: dict[tuple, int] = {}
         self.buckets: dict[tuple, dict[tuple, set[str]]] = defaultdict(dict)
 
-    def add(self, pattern: tuple, name: str) -> None:
+    def add(self, pattern: tuple, name: str | None) -> None:
         for end in range(self.block, self.length + 1):
             part = pattern[end - self.block : end]
             self.shifts[part] = min(self.length - end, self.shifts.get(part, self.length))
-        self.buckets[pattern[-self.block :]].setdefault(pattern, set()).add(name)
+        self.buckets[pattern[-self.block :]].setdefault(pattern, set()).update([] if name is None else [name])
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """First word and names of each occurrence, in order."""
@@ -47,7 +47,8 @@ class Patterns:
             suffix = tuple(words[end - block : end])
             shift = shifts.get(suffix, far)
             if not shift:
-                if names := self.buckets[suffix].get(tuple(words[end - size : end])):
+                names = self.buckets[suffix].get(tuple(words[end - size : end]))
+                if names is not None:
                     yield end - size, names
                 shift = 1
             end += shift
@@ -59,7 +60,7 @@ def _blocks(benchmark: DataFrame, window: int, most: int) -> Iterator[dict[int,
     for name, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = plain_words(text)
         length = min(window, len(words))
-        if not length or name is None:
+        if not length:
             continue
         for start in range(len(words) - length + 1):
             patterns.setdefault(length, Patterns(length)).add(tuple(words[start : start + length]), name)
@@ -110,8 +111,8 @@ def benchmark_hits(
     benchmark, ``items`` the ids of the items with such windows, as sorted strings. An item with
     fewer words than a window is one window. The benchmark goes through the driver in blocks of
     about ``block_words`` words; each block is sent to the tasks and searched in one pass.
-    Null and empty texts have no words and no hits. Items without words or without an id are
-    ignored. Rows that share an item id count as one item. Other columns are ignored, repeated
+    Null and empty texts have no words and no hits. Items without words are
+    ignored; those without an id count in ``hits``, but not in ``items``. Rows that share an item id count as one item. Other columns are ignored, repeated
     documents are answered each, and an empty table gives no rows.
     """
     none = {"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<long>"), "items": F.array().cast("array<string>")}

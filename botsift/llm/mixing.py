@@ -56,11 +56,21 @@ class Classifier:
         return odds / odds.sum(1, keepdims=True), np.array([n for _, n in found], np.int64)
 
 
-def fit_classifier(labelled: DataFrame, domains: tuple[str, ...], most: int = 5000) -> Classifier:
-    """Learn from up to ``most`` rows of ``labelled(doc_id, text, domain)``, picked by a hash of the id.
+def examples(documents: DataFrame, labels: DataFrame, domain: str, most: int = 5000) -> DataFrame:
+    """``(doc_id, text, domain)`` of up to ``most`` documents that ``labels(doc_id)`` lists.
 
-    Rows with a null or with a domain that isn't asked for are passed over. A domain without rows
-    gets no chance, unless none has any: then all are as likely.
+    A hash of the ids picks them before any text is read. The column ``domain`` of
+    ``documents`` names what they belong to.
+    """
+    chosen = labels.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col(domain).alias("domain"))
+
+
+def fit_classifier(labelled: DataFrame, domains: tuple[str, ...]) -> Classifier:
+    """Learn from ``labelled(doc_id, text, domain)``, a table of bounded size such as ``examples`` gives.
+
+    Rows with a null or with a domain that isn't asked for are passed over, and a repeated id
+    counts once. A domain without rows gets no chance, unless none has any: then all are as likely.
     """
 
     @F.pandas_udf("array<double>")
@@ -68,8 +78,8 @@ def fit_classifier(labelled: DataFrame, domains: tuple[str, ...], most: int = 50
         return pd.Series([letter_shares(t)[0] for t in texts])
 
     rows = labelled.select("doc_id", "text", "domain").dropna().where(F.col("domain").isin(*domains))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-    rows = store(rows.select("domain", shares("text").alias("shares")), "domain-examples")
+    rows = rows.select("doc_id", F.struct("domain", shares("text").alias("shares")).alias("example"))
+    rows = store(rows.groupBy("doc_id").agg(F.min("example").alias("example")).select("example.*"), "domain-examples")
     known = sorted(r[0] for r in rows.select("domain").distinct().collect())
     weights, intercepts = np.zeros((len(domains), BUCKETS)), np.full(len(domains), -50.0 if known else 0.0)
     if len(known) == 1:
@@ -108,6 +118,8 @@ class Mixer:
     before: dict[str, float]
     after: dict[str, float]
     targets: dict[str, float]
+    #: Whether every domain's share of all tokens came within the tolerance of its target.
+    reached: bool
 
     def measure(self, text: Column) -> Column:
         """``(n_tokens, chances, rate)`` of a text; ``chances`` are in the order of the domains."""
@@ -140,7 +152,7 @@ def fit_rates(
     word. With a ``floor`` of 1, every document appears at least once, and the total grows as far as the
     domain with the largest surplus needs; otherwise the total stays the same. It ends once every
     share is within ``tolerance``, or after ``most_steps``: a domain without documents can't be
-    filled. Null and empty texts have no tokens and the rate of an average text. Other columns are
+    filled. ``reached`` tells which. Null and empty texts have no tokens and the rate of an average text. Other columns are
     ignored, repeated rows count each, and an empty table gives rates of 1.
     """
     domains = tuple(sorted(weights))
@@ -181,4 +193,4 @@ def fit_rates(
             steps.append((now - wanted) / needed / reach)
             now = totals(steps)[0]
     held = lambda values: dict(zip(domains, map(float, values)))
-    return Mixer(classifier, steps, floor, held(before), held(now), held(wanted))
+    return Mixer(classifier, steps, floor, held(before), held(now), held(wanted), bool(np.abs(now - wanted).max() <= tolerance * needed))

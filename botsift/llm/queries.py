@@ -114,20 +114,15 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_shards.write_shards(read_table(spark, tables_dir, "documents"), vocabulary()).index
 
 
-def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Those documents that were labelled by hand, with their language as the domain."""
-    reviewed = documents.join(labels.select("doc_id"), "doc_id", "left_semi")
-    return reviewed.select("doc_id", "text", F.col("lang").alias("domain"))
-
-
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is to appear for the languages' shares to match their targets."""
     documents = read_table(spark, tables_dir, "documents")
-    labelled = labelled_languages(documents, read_table(spark, tables_dir, "labels"))
+    labelled = mixing.examples(documents, read_table(spark, tables_dir, "labels"), "lang")
     mixer = mixing.fit_rates(documents, labelled, LANGUAGE_WEIGHTS)
     measured = documents.select("doc_id", mixer.measure(F.col("text")).alias("found"))
     chances = [F.get("found.chances", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixer.classifier.domains)]
-    return measured.select("doc_id", "found.n_tokens", *chances, "found.rate", mixing.copies(F.col("found.rate"), "doc_id").alias("copies"))
+    copies = mixing.copies(F.col("found.rate"), "doc_id").alias("copies")
+    return measured.select("doc_id", "found.n_tokens", *chances, "found.rate", copies, F.lit(mixer.reached).alias("targets_met"))
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

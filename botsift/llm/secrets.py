@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -256,8 +257,10 @@ def scanner(rules: tuple[Rule, ...]) -> Callable[[str | None], list[tuple[int, i
                     end = longest(rule, data, start)
                     if rules[rule].holds(data[start:end]):
                         found.append((start, end, rule))
-        if len(data) != len(text):
-            place = lambda k: len(data[:k].decode("utf-8", "replace"))
+        if found and len(data) != len(text):
+            # Every byte but those that go on with a character starts a code point.
+            before = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)).tolist()
+            place = before.__getitem__
             found = [(place(a), place(b), rule) for a, b, rule in found]
         return sorted(found, key=lambda x: (x[0], x[2]))
 

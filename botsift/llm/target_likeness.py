@@ -86,7 +86,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
     repeated = F.filter("placed", lambda x, i: beside(x, i, -1) | beside(x, i, 1))
     covered = F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
     return counted.withColumn(
-        "n_repeat_words", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")
+        "n_repeat_words", F.size(F.coalesce(F.array_distinct(covered), F.array())).cast("long")
     ).drop("lines", "hashes", "windows", "placed")
 
 

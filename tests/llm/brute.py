@@ -48,7 +48,7 @@ def benchmark_hits(text, items, window=10):
         for k in range(len(words) - size + 1) if own else ():
             if tuple(words[k : k + size]) in windows:
                 hit |= set(range(k, k + size))
-                ids.add(str(name))
+                ids |= set() if name is None else {str(name)}
     return len(words), len(hit), sorted(ids)
 
 

@@ -42,7 +42,7 @@ def test_near_duplicates(table, texts):
 
 
 def test_benchmark_hits_and_removal(spark, table, texts):
-    items = [(1, texts[0][1]), (2, "a b"), (3, None), (4, "  "), (5, texts[60][1]), (5, texts[3][1])]
+    items = [(1, texts[0][1]), (2, "a b"), (3, None), (4, "  "), (5, texts[60][1]), (5, texts[3][1]), (None, texts[7][1])]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     for block_words in (2_000_000, 5):
         found = decontamination.benchmark_hits(table, benchmark, block_words=block_words).collect()
