@@ -66,13 +66,13 @@ def _cuts(low: float, high: float, parts: int) -> list[float]:
     return [-math.inf, *(c for c in cuts if -math.inf < c < math.inf), math.inf]
 
 
-def exact_medians(df: DataFrame, features: list[str] = FEATURES, parts: int = 1024) -> DataFrame:
+def exact_medians(df: DataFrame, features: list[str] = FEATURES, parts: int = 256) -> DataFrame:
     """Exact median and non-null count of each feature, as a (feature, median, non_null) table.
 
     Radix selection. Doubles in order are whole numbers of 64 bits, and each pass cuts the range
     that holds a feature's middle value into ``parts`` ranges of equally many doubles. It counts the
-    values in each and goes on with the range of the middle one. So with 1,024 parts (10 bits) at most
-    seven passes are needed, whatever the values, infinities included; mostly it is two or three,
+    values in each and goes on with the range of the middle one. So with 256 parts (8 bits) at most
+    eight passes are needed, whatever the values, infinities included; mostly it is two or three,
     since a range shrinks to the values found in it. A pass is a partially aggregated scan, of which
     ``parts`` rows for each feature reach the driver. An even count takes the midpoint of the two
     middle values. NaN counts as infinity.

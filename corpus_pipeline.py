@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import decontamination, mixing, near_duplicates, rule_ensemble, token_shards
-from botsift.llm.queries import LANGUAGE_WEIGHTS, labelled_languages, vocabulary
+from botsift.llm.queries import LANGUAGE_WEIGHTS, vocabulary
 from botsift.llm.tables import store
 from botsift.session import read_table
 
@@ -35,7 +35,7 @@ def without_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of scarce languages; every document stays at least once."""
-    labelled = labelled_languages(docs, read_table(spark, tables_dir, "labels"))
+    labelled = mixing.examples(docs, read_table(spark, tables_dir, "labels"), "lang")
     mixer = mixing.fit_rates(docs, labelled, LANGUAGE_WEIGHTS, floor=1.0)
     row = docs.select(F.struct("*").alias("row"), mixer.measure(F.col("text"))["rate"].alias("rate"))
     copies = mixing.copies(F.col("rate"), "row.doc_id")
