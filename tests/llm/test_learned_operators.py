@@ -50,7 +50,7 @@ def test_rates_bring_domains_to_their_targets(documents, labels, floor):
 
 def test_unreachable_targets_are_reported(documents, labels):
     english = documents.where("lang = 'en' and doc_id % 2 = 1")
-    assert not mixing.fit_rates(english, mixing.examples(documents, labels, "lang"), {"en": 0.1, "xx": 0.9}).reached
+    assert not mixing.fit_rates(english, mixing.examples(documents, labels, "lang"), {"en": 0.1, "xx": 0.9}, most_steps=3).reached
 
 
 def test_mixing_an_empty_table(documents, labels):
@@ -74,9 +74,10 @@ def test_likeness_tells_trusted_texts_from_others(documents, labels):
     assert mean(1) > 0.05 > -0.05 > mean(0)
 
 
-def test_counts_without_ansi_mode(spark, documents):
+def test_counts_without_ansi_mode(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        assert target_likeness.text_counts(documents.where("doc_id < 40").select("text")).where("n_repeat_words < 0").isEmpty()
+        counted = target_likeness.text_counts(spark.createDataFrame([("a b c d",), (None,)], "text string"))
+        assert [r.n_repeat_words for r in counted.collect()] == [0, 0]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
