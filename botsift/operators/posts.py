@@ -17,7 +17,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.numeric import round_scaled, seconds_between
@@ -70,6 +70,11 @@ def with_symbol_shares(valid: DataFrame, symbols: dict[str, str] | None = None)
     return shares.withColumns(symbol_share_columns(F.col("_tokens"), symbols)).drop("_tokens")
 
 
+def share_sum(share: str) -> Column:
+    """Sum of a share over posts, in fixed-point numbers so that the order of the rows has no effect."""
+    return F.sum(F.col(share).cast("decimal(20,18)"))
+
+
 def symbol_shares(valid: DataFrame, symbols: dict[str, str] | None = None) -> DataFrame:
     """Per valid post: the share of non-e-mail tokens containing each symbol."""
     out = with_symbol_shares(valid, symbols)
@@ -146,7 +151,7 @@ def _text_groups(valid: DataFrame, with_shares: bool) -> DataFrame:
     rows = rows.withColumn("clean_text", strip_urls(F.col("text")))
     aggs = [F.count(F.lit(1)).alias("n")]
     if with_shares:
-        aggs += [F.sum(c).alias(f"_sum_{c}") for c in SHARES]
+        aggs += [share_sum(c).alias(f"_sum_{c}") for c in SHARES]
     return rows.groupBy("user_id", "clean_text").agg(*aggs)
 
 
@@ -173,7 +178,9 @@ def repetition_ratio(valid: DataFrame) -> DataFrame:
 
 def user_means(valid: DataFrame) -> DataFrame:
     """Per user: the plain mean over valid posts of each per-post symbol share."""
-    return with_symbol_shares(valid).groupBy("user_id").agg(*[F.avg(c).alias(c) for c in SHARES])
+    n = F.count(F.lit(1)).cast("double")
+    means = [(share_sum(c).cast("double") / n).alias(c) for c in SHARES]
+    return with_symbol_shares(valid).groupBy("user_id").agg(*means)
 
 
 def posts_with_user_stats(valid: DataFrame) -> DataFrame:
@@ -195,7 +202,7 @@ def user_post_stats(valid: DataFrame) -> DataFrame:
         *_repeat_columns(), *[F.sum(f"_sum_{c}").alias(f"_sum_{c}") for c in SHARES]
     )
     means = [
-        (F.col(f"_sum_{c}") / F.col("n_posts").cast("double")).alias(c) for c in SHARES
+        (F.col(f"_sum_{c}").cast("double") / F.col("n_posts").cast("double")).alias(c) for c in SHARES
     ]
     per_user = per_user.select("user_id", *means, _ratio().alias("repetition_ratio"))
     return per_user.join(gap_stats(valid), "user_id", "inner").select(*USER_STATS_COLUMNS)

@@ -81,3 +81,14 @@ def test_shares_lie_in_unit_interval(spark, small_tables):
     valid = po.valid_posts(spark.read.parquet(f"{small_tables}/post_log.parquet"))
     out = po.symbol_shares(valid).agg(*[F.min(c) for c in po.SHARES], *[F.max(c) for c in po.SHARES]).collect()[0]
     assert all(0.0 <= v <= 1.0 for v in out)
+
+
+def test_mean_shares_do_not_depend_on_row_order(spark):
+    texts = [" ".join(["@a", "#b", "http://c"][: k % 4] + ["word"] * (k % 11 + 1)) for k in range(400)]
+    rows = [(1, k, text, "2010-01-01 00:00:00", 0) for k, text in enumerate(texts)]
+    results = set()
+    for order, parts in [(rows, 1), (rows[::-1], 3), (sorted(rows, key=lambda r: r[2]), 7)]:
+        valid = po.valid_posts(spark.createDataFrame(order, POST_SCHEMA).repartition(parts))
+        for table in (po.user_means(valid), po.user_post_stats(valid)):
+            results.add(tuple(table.select(*po.SHARES).first()))
+    assert len(results) == 1
