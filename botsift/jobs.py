@@ -434,6 +434,13 @@ def nearest_similarity(spark, tables_dir):
         return sim.nearest_similarity(_valid(spark, tables_dir), k=5000, stage_dir=out)
 
 
+def user_similarity_drift(spark, tables_dir):
+    """Per user and month, self-similarity of that month's posts and its change, to catch accounts
+    that turn automated."""
+    with output_run(spark, "user_similarity_drift") as out:
+        return sim.similarity_drift(_valid(spark, tables_dir), out)
+
+
 def _similarity_stats(valid, similarity):
     means = po.user_means(valid)
     gaps = po.gap_stats(valid)
