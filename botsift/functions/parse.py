@@ -36,16 +36,20 @@ def parse_time_strict(text: Column) -> Column:
     return F.when(text.rlike(_STRICT_TIME), text.try_cast("timestamp_ntz"))
 
 
-def parse_count(text: Column) -> Column:
-    """Integer counter from a decimal string, truncated toward zero; 0 for anything else.
+def parse_count_or_null(text: Column) -> Column:
+    """Integer counter from a decimal string, truncated toward zero; null for anything else.
 
     The exact decimal path keeps large integers exact; the floating path covers exponents
     too large for a decimal.
     """
-    is_number = text.rlike(_NUMBER)
     exact = text.try_cast("decimal(38,18)").try_cast("bigint")
     approx = text.try_cast("double").try_cast("bigint")
-    return F.coalesce(F.when(is_number, F.coalesce(exact, approx)), F.lit(0).cast("bigint"))
+    return F.when(text.rlike(_NUMBER), F.coalesce(exact, approx))
+
+
+def parse_count(text: Column) -> Column:
+    """As :func:`parse_count_or_null`, with 0 instead of null."""
+    return F.coalesce(parse_count_or_null(text), F.lit(0).cast("bigint"))
 
 
 def parse_int(text: Column) -> Column:

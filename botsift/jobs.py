@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.operators import accounts as acc
-from botsift.operators import classify
+from botsift.operators import classify, clients, coordination, history
 from botsift.operators import posts as po
 from botsift.operators import prepare as prep
 from botsift.operators import shift
@@ -186,6 +186,28 @@ def account_features_as_collected(spark, tables_dir):
     return acc.account_features(_profiles(spark, tables_dir), stats, as_of=None)
 
 
+def account_history_features(spark, tables_dir):
+    """Account features as they stood at each collection of an account, with follower changes, so that
+    models can learn from the past without seeing later posts; written."""
+    features = history.account_history_features(read_table(spark, tables_dir, "profile_history"), _valid(spark, tables_dir))
+    with output_run(spark, "account_history_features") as out:
+        return write_parquet(features, out)
+
+
+def client_posting_habits(spark, tables_dir):
+    """Per client program, who posts with it, what and how fast, to tell automation tools from
+    clients that people use."""
+    return clients.client_posting_habits(read_table(spark, tables_dir, "tagged_posts"))
+
+
+def coordinated_accounts(spark, tables_dir):
+    """Groups of accounts that repeatedly post the same texts at almost the same time, to uncover
+    spam campaigns run through many accounts."""
+    valid = po.valid_posts(read_table(spark, tables_dir, "tagged_posts"))
+    with output_run(spark, "coordinated_accounts") as out:
+        return coordination.coordinated_accounts(valid, out)
+
+
 def account_symbol_shares(spark, tables_dir):
     """Accounts with their mean symbol shares, missing where they have no posts."""
     means = po.user_means(_valid(spark, tables_dir))

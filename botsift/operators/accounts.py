@@ -85,16 +85,18 @@ def posting_rates(profiles: DataFrame, as_of: str | Column = DEFAULT_AS_OF) -> D
 
 
 def profile_features(
-    profiles: DataFrame, as_of: str | Column | None = DEFAULT_AS_OF, source_rank: Column | None = None
+    profiles: DataFrame, as_of: str | Column | None = DEFAULT_AS_OF, source_rank: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Profile-only features per profile row.
 
     ``as_of=None`` measures each account's age at its own ``collected_at``. ``source_rank``
-    defaults to ``1 - label`` (polluter files load first).
+    defaults to ``1 - label`` (polluter files load first). Columns in ``keep`` are carried along.
     """
     rank = (F.lit(1) - F.col("label")) if source_rank is None else source_rank
     rows = profiles.select(
         "user_id",
+        *keep,
         rank.cast("int").alias("source_rank"),
         F.col("screen_name_length").cast("bigint").alias("screen_name_length"),
         F.col("description_length").cast("bigint").alias("description_length"),

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["source_files", "account_lines", "post_lines", "profiles", "post_log", "feature_rows"]
+TABLES = ["source_files", "account_lines", "post_lines", "profiles", "post_log", "feature_rows", "profile_history", "tagged_posts"]
 
 
 def data_dir() -> Path:
