@@ -1,21 +1,21 @@
 """Passages that repeat across documents, exactly or nearly, by compact windows.
 
-1. A text is a row of five-word shingles. For each of a few pairs of hash functions, the least
-   hashes of a stretch are its signature. Neighbouring stretches mostly have the same one and form
-   a compact window, so there are few windows.
-2. Each document is tied to the first document with the same signature, and the two are compared
-   on their full texts.
-3. The first document with a signature can hold another passage. Windows that no comparison
-   confirmed are grouped again by signature and tied to the first documents of those left, twice as
-   many each time, until no group has two documents.
-4. The exact hashes of unconfirmed stretches are joined as well, so no exact repeat is lost.
-
-A first document with thousands of copies has as many rows in the joins, which Spark can split;
-no task gathers the members of a group.
+1. A text is a row of five-word shingles. Two similar stretches always have a run of shingles in
+   common, so one hash is chosen from each run: the least one. Neighbouring runs mostly share it and
+   form a compact window, so there are few windows, and similar stretches have one with the same hash.
+2. Each document is compared with the first one of every hash, on their full texts.
+3. Documents with the same hash are then compared with each other, unless they are tied already and the
+   later one's window lies in a passage. So documents with a common passage take one comparison each,
+   and no tie between different texts is lost. Exact copies are tied to the first one at once.
+
+A text is sent once to each block of comparisons, not once for each of them. The comparisons in a group
+of texts that share a run but are not similar still grow with the square of the group.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,19 +24,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.components import connected_components
-from botsift.llm.tables import drop, store
+from botsift.llm.tables import store
 from botsift.llm.words import scramble, shingles, word_list
 
 SHINGLE = 5
-#: Each signature joins the least hashes of two functions. Stretches with a similarity of 0.8 have
-#: the same one with a chance of 0.64, and none of five with a chance of 0.6 %.
-SIGNATURES = 5
-#: So many documents of a group are compared with all others at once, at most.
-MOST_FIRSTS = 512
-FACTORS = scramble(np.arange(1, 2 * SIGNATURES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
-POSITIONS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-WINDOWS = pa.list_(pa.struct([("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
-STRETCHES = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32())]))
+THRESHOLD = 0.8
+#: So many comparisons are made in one block, on average.
+BLOCK = 1024
+FACTORS = scramble(np.arange(1, 3, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+
+
+def common_run(least: int, threshold: float) -> int:
+    """How many shingles in a row two similar stretches have in common, at least.
+
+    Each changed, added or missing word between two common runs costs both stretches ``SHINGLE - 1``
+    shingles or more, unless it repeats a phrase beside it.
+    """
+    cost = SHINGLE - 1
+    breaks = int(least * (1 - threshold) / (cost * (1 + threshold)))
+    return max(1, min(math.ceil(threshold * (least + cost * n) - 1e-9) // (n + 1) for n in range(breaks + 1)))
 
 
 def least_hashes(hashes: np.ndarray, least: int) -> np.ndarray:
@@ -51,30 +57,35 @@ def least_hashes(hashes: np.ndarray, least: int) -> np.ndarray:
     return np.minimum(to_end[: len(hashes) - least + 1], from_start[least - 1 : len(hashes)])
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures, and the first and the last start of the stretches with each.
+def compact_windows(hashes: np.ndarray, least: int, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least hashes of runs, and the first and the last start of the runs with each.
 
-    Those of the first pair of functions are odd numbers, all others even.
+    A run is as long as what two similar stretches of ``least`` shingles have in common. What is hashed
+    is half as long, since single shingles are often common phrases.
     """
-    keys, firsts, lasts = [], [], []
-    for k in range(0, len(FACTORS), 2):
-        one, two = (least_hashes(scramble(hashes * f), least) for f in FACTORS[k : k + 2])
-        key = scramble(one * FACTORS[k] + two) & ~np.uint64(1) | np.uint64(k == 0)
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        keys.append(key[first])
-        firsts.append(first)
-        lasts.append(np.append(first[1:], len(key)) - 1)
-    return np.concatenate(keys).view(np.int64), np.concatenate(firsts), np.concatenate(lasts)
-
-
-def _windows(least: int):
+    run = common_run(least, threshold)
+    size = (run + 1) // 2
+    count = len(hashes) - size + 1
+    parts = (hashes[k : k + count] for k in (0, size // 2, size - 1))
+    items = np.zeros(count, np.uint64)
+    for part in parts:
+        items = scramble(items * FACTORS[0] + part * FACTORS[1])
+    key = least_hashes(items, run - size + 1)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[first].view(np.int64), first, np.append(first[1:], len(key)) - 1
+
+
+def _windows(least: int, threshold: float):
+    # Runs that are common at one threshold are so at any higher one.
+    lower = {"threshold": threshold} if threshold < THRESHOLD else {}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 hashes = shingles(word_list(text.as_py()), SHINGLE)
                 if len(hashes) >= least:
-                    keys, first, last = compact_windows(hashes, least)
+                    keys, first, last = compact_windows(hashes, least, **lower)
                     parts.append((keys, np.full(len(keys), doc_id), first, last))
             columns = [np.concatenate(x) for x in zip(*parts)] or [np.empty(0, np.int64)] * 4
             kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32()
@@ -136,93 +147,74 @@ def shared_passages(one: np.ndarray, two: np.ndarray, least: int, threshold: flo
     return [(int(shared[a]), int(shared[b]) + 1) for a, b in ends]
 
 
-def _shared(hashed: DataFrame) -> DataFrame:
-    """``(key, other)``: hashes that several documents have, and the first of these documents."""
-    ends = hashed.groupBy("key").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("top"))
-    return store(ends.where("other < top").drop("top"), "shared")
-
+def _copies(documents: DataFrame) -> DataFrame:
+    """``(doc_id, digest, other)``: documents with the same text as an earlier one, ``other``."""
+    texts = documents.where("text is not null").select("doc_id", F.md5("text").alias("digest"))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("top")).where("other < top")
+    return store(texts.join(firsts.drop("top"), "digest").where("doc_id > other").distinct(), "copies")
+
+
+def _compare(least: int, threshold: float):
+    def run(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        held = defaultdict(list)
+        for doc_id, text in zip(texts["id"].to_pylist(), texts["text"]):
+            hashes = shingles(word_list(text.as_py()), SHINGLE)
+            if len(hashes) >= least:
+                held[doc_id].append(hashes)
+        found = [
+            (doc_id, other, start, end)
+            for doc_id, other in zip(pairs["doc_id"].to_pylist(), pairs["other"].to_pylist())
+            for one in held[doc_id]
+            for two in held[other]
+            for start, end in shared_passages(one, two, least, threshold)
+        ]
+        columns = np.array(found, np.int64).reshape(-1, 4).T
+        kinds = {"doc_id": pa.int64(), "other": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+        return pa.table({name: pa.array(c).cast(kind) for (name, kind), c in zip(kinds.items(), columns)})
 
-def _firsts(windows: DataFrame, count: int) -> DataFrame:
-    """``(key, other)``: the first ``count`` documents of each key."""
-    order = Window.partitionBy("key").orderBy("other")
-    held = windows.select("key", F.col("doc_id").alias("other")).distinct()
-    held = held.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return store(held.drop("rank"), "firsts")
+    return run
 
 
-def _pairs(windows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``(doc_id, other, ranges)``: documents to compare, and the windows that tie them."""
-    # Written tables on both sides let Spark split the join where a signature is very common.
-    ties = windows.join(firsts, "key").where("doc_id > other")
-    ranges = F.collect_set(F.struct("key", "first", "last")).alias("ranges")
-    return store(ties.groupBy("doc_id", "other").agg(ranges), "pairs")
+def _compared(texts: DataFrame, pairs: DataFrame, least: int, threshold: float) -> DataFrame:
+    """``(doc_id, other, start, end)``: the passages of each pair's first document that the other has."""
+    # Both sides of the pairs are dealt to rows and columns of blocks, so a text goes to few of them.
+    side = math.ceil(math.sqrt(pairs.count() / BLOCK)) + 1
+    row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in ("doc_id", "other"))
+    pairs = pairs.withColumn("block", row * side + column)
+    members = pairs.select(F.col("block").alias("at"), F.explode(F.array("doc_id", "other")).alias("id")).distinct()
+    sent = members.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    found = pairs.groupBy("block").cogroup(sent.groupBy("at")).applyInArrow(
+        _compare(least, threshold), "doc_id long, other long, start int, end int"
+    )
+    return store(found, "compared")
 
 
-def _unconfirmed(ranges: list[dict], spans: list[tuple[int, int]], least: int, threshold: float) -> list[dict]:
-    """Windows without a stretch that a confirmed span covers by the share ``threshold``."""
-    covered = lambda r, start, end: min(least, end - start, r["last"] + least - start, end - r["first"])
-    return [r for r in ranges if all(covered(r, *s) < threshold * least for s in spans)]
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
 
 
-def _open_stretches(hashes: np.ndarray, ranges: list[dict], spans: list[tuple[int, int]], least: int) -> list[dict]:
-    """Hashes of the stretches that start in ``ranges`` and aren't part of a confirmed span.
+def _open_pairs(windows: DataFrame, found: DataFrame, run: int) -> DataFrame:
+    """``(doc_id, other)``: documents with a common window that the passages ``found`` don't settle.
 
-    Equal stretches have all signatures in common, so the windows of one pair of functions will do.
+    They have no tie yet, or the later one's window isn't part of a passage.
     """
-    wanted = np.zeros(max(0, len(hashes) - least + 1), bool)
-    for r in ranges:
-        if r["key"] % 2:
-            wanted[r["first"] : r["last"] + 1] = True
-    for start, end in spans:
-        wanted[start : max(start, end - least + 1)] = False
-    starts = np.flatnonzero(wanted)
-    whole = np.zeros(len(starts), np.uint64)
-    for k in range(least):
-        whole = scramble(whole * FACTORS[0] + hashes[starts + k])
-    return [{"key": k, "start": s} for k, s in zip(whole.view(np.int64).tolist(), starts.tolist())]
-
-
-def _compare(least: int, threshold: float, exact: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, stretches, left, text, other = [], [], [], None, np.empty(0, np.uint64)
-            for one, two, ranges in zip(batch["text"], batch["other_text"], batch["ranges"]):
-                if two.as_py() != text:  # a text with many copies often comes several times in a row
-                    text = two.as_py()
-                    other = shingles(word_list(text), SHINGLE)
-                hashes = shingles(word_list(one.as_py()), SHINGLE)
-                found = shared_passages(hashes, other, least, threshold) if len(other) else []
-                spans.append([{"start": s, "end": e} for s, e in found])
-                ranges = ranges.as_py()
-                stretches.append(_open_stretches(hashes, ranges, found, least) if exact else [])
-                left.append(_unconfirmed(ranges, found, least, threshold))
-            lists = pa.array(spans, POSITIONS), pa.array(stretches, STRETCHES), pa.array(left, WINDOWS)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"], *lists], ["doc_id", "other", "spans", "stretches", "left"])
-
-    return run
-
-
-def _compared(documents: DataFrame, pairs: DataFrame, least: int, threshold: float, exact: bool) -> DataFrame:
-    """Each pair with its confirmed spans, the hashes of its open stretches, and the windows left."""
-    # The pairs grow with the corpus, so they are never broadcast. Both joins use one shuffle of the texts.
-    one, two = documents.alias("one"), documents.alias("two")
-    both = (
-        pairs.alias("pair")
-        .hint("merge")
-        .join(one, F.col("pair.doc_id") == F.col("one.doc_id"))
-        .hint("merge")
-        .join(two, F.col("pair.other") == F.col("two.doc_id"))
-        .select("pair.*", "one.text", F.col("two.text").alias("other_text"))
-    )
-    compared = both.mapInArrow(
-        _compare(least, threshold, exact),
-        "doc_id long, other long, spans array<struct<start: int, end: int>>, "
-        "stretches array<struct<key: long, start: int>>, left array<struct<key: long, first: int, last: int>>",
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    inside = lambda s: F.least(s["end"] - s["start"], F.col("last") + run - s["start"], s["end"] - F.col("first")) >= run
+    members = (
+        windows.join(_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(spans, "doc_id", "left")
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("tied"), (~F.coalesce(F.exists("spans", inside), F.lit(False))).alias("open"))
     )
-    return store(compared, "compared")
+    members = store(members, "members")
+    earlier = members.select("key", F.col("doc_id").alias("other"), F.col("tied").alias("to"))
+    uncovered = members.where("open").join(earlier, "key").where("other < doc_id")
+    # Windows whose documents are all tied have one component, and give no rows here.
+    others = members.select("key", F.col("tied").alias("to")).distinct()
+    untied = members.join(others, "key").where("tied <> to").join(earlier, ["key", "to"]).where("other < doc_id")
+    return uncovered.select("doc_id", "other").union(untied.select("doc_id", "other")).distinct()
 
 
-def repeated_passages(documents: DataFrame, words: int = 50, threshold: float = 0.8) -> DataFrame:
+def repeated_passages(documents: DataFrame, words: int = 50, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, component_id, passages, copy_of)`` for every row of ``documents(doc_id, text)``.
 
     ``passages`` holds the stretches of at least ``words`` words, as first word and end, that an
@@ -236,32 +228,27 @@ def repeated_passages(documents: DataFrame, words: int = 50, threshold: float =
     """
     least = max(1, words - SHINGLE + 1)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    windows = store(documents.mapInArrow(_windows(least), "key long, doc_id long, first int, last int"), "windows")
-    pairs = _pairs(windows, _shared(windows))
-    drop(windows)
-    compared = _compared(documents, pairs, least, threshold, exact=True)
-    exact = compared.select("doc_id", F.explode("stretches").alias("s")).select("doc_id", "s.*").distinct()
-
-    near, count = compared.select("doc_id", "other", "spans"), 1
-    while True:
-        # The documents that were compared with all others of their group have fewer misses than the rest.
-        left = compared.select("doc_id", "other", F.explode("left").alias("w")).groupBy("doc_id", "w")
-        left = left.agg(F.count_distinct("other").alias("misses")).where(F.col("misses") == count)
-        windows = store(left.select("doc_id", "w.*"), "windows")
-        count = min(2 * count, MOST_FIRSTS)
-        pairs = _pairs(windows, _firsts(windows, count))
-        if pairs.isEmpty():
-            break
-        needed = pairs.select("doc_id").union(pairs.select("other")).distinct()
-        compared = _compared(documents.join(needed, "doc_id", "left_semi"), pairs, least, threshold, exact=False)
-        near = near.union(compared.select("doc_id", "other", "spans"))
-
-    near = near.select("doc_id", "other", F.explode("spans").alias("s")).select("doc_id", "other", "s.*")
-    exact = exact.join(_shared(exact), "key").where("doc_id > other")
-    exact = exact.select("doc_id", "other", "start", (F.col("start") + least).alias("end"))
-
-    found = store(near.union(exact), "passages")
-    components = connected_components(found.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+    copies = _copies(documents)
+    texts = documents.where("text is not null").withColumn("digest", F.md5("text"))
+    texts = texts.join(copies.select("doc_id", "digest"), ["doc_id", "digest"], "left_anti").select("doc_id", "text")
+
+    same = Window.partitionBy("key")
+    windows = texts.mapInArrow(_windows(least, threshold), "key long, doc_id long, first int, last int")
+    windows = windows.withColumns({"other": F.min("doc_id").over(same), "top": F.max("doc_id").over(same)})
+    windows = store(windows.where("other < top").drop("top"), "windows")
+    texts = store(texts.join(windows.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+
+    pairs = store(windows.where("other < doc_id").select("doc_id", "other").distinct(), "pairs")
+    found = _compared(texts, pairs, least, threshold)
+    more = _open_pairs(windows.drop("other"), found, common_run(least, min(threshold, THRESHOLD)))
+    more = store(more.join(pairs, ["doc_id", "other"], "left_anti"), "pairs")
+    found = found.union(_compared(texts, more, least, threshold))
+
+    length = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) - (SHINGLE - 1)
+    whole = documents.withColumn("digest", F.md5("text")).join(copies, ["doc_id", "digest"])
+    whole = whole.select("doc_id", "other", F.lit(0).alias("start"), length.alias("end")).where(F.col("end") >= least)
+    found = store(found.union(whole), "passages")
+    components = _components(found)
     in_order = F.array_sort(F.collect_set(F.struct("start", (F.col("end") + SHINGLE - 1).alias("end"))))
     spans = found.groupBy("doc_id").agg(in_order.alias("spans"), F.sort_array(F.collect_set("other")).alias("copy_of"))
     none = F.array().cast("array<struct<start: int, end: int>>")

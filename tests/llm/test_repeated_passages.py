@@ -99,5 +99,34 @@ def test_near_repeats_are_found_behind_a_first_document_with_another_passage(spa
     assert [found[i].component_id for i in range(16)] == [0, *[1 + k % 5 for k in range(15)]]
 
 
+def test_a_document_ties_two_earlier_ones_that_are_not_similar(spark):
+    rng = random.Random(13)
+    rows = []
+    for k in range(0, 90, 3):
+        whole = words(rng, 50).split()
+        one, two = whole.copy(), whole.copy()
+        one[12], two[37] = "one", "two"
+        rows += [(k + n, f"{words(rng, 30)} {' '.join(text)} {words(rng, 30)}") for n, text in enumerate((one, two, whole))]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].component_id for i in range(90)] == [i - i % 3 for i in range(90)]
+    assert all(found[k + 2].copy_of == [k, k + 1] for k in range(0, 90, 3))
+
+
+def test_every_similar_pair_is_tied(spark):
+    rng = random.Random(14)
+    families = [words(rng, 90) for _ in range(4)]
+    rows = [(i, edited(families[i % 4], rng, 20 + i)) for i in range(60)]
+    hashes = [shingles(word_list(text), 5) for _, text in rows]
+    component = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if passages.shared_passages(hashes[i], hashes[j], 46, 0.8):
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].component_id for i in range(60)] == component
+    assert len(set(component)) > 4
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
