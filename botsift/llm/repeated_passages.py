@@ -4,12 +4,12 @@
    common, so one hash is chosen from each run: the least one. Neighbouring runs mostly share it and
    form a compact window, so there are few windows, and similar stretches have one with the same hash.
 2. Each document is compared with the first one of every hash, on their full texts.
-3. Documents with the same hash are then compared with each other, unless they are tied already and the
-   later one's window lies in a passage. So documents with a common passage take one comparison each,
-   and no tie between different texts is lost. Exact copies are tied to the first one at once.
+3. Documents with a whole run in common are then compared with each other, unless they are tied already
+   and the later one's run lies in a passage. Of documents that are the same all around the run, only the
+   first is compared. So no tie between different texts is lost. Exact copies are tied to the first one at once.
 
 A text is sent once to each block of comparisons, not once for each of them. The comparisons in a group
-of texts that share a run but are not similar still grow with the square of the group.
+of texts that share a run but differ around it still grow with the square of the group.
 """
 
 from __future__ import annotations
@@ -57,6 +57,15 @@ def least_hashes(hashes: np.ndarray, least: int) -> np.ndarray:
     return np.minimum(to_end[: len(hashes) - least + 1], from_start[least - 1 : len(hashes)])
 
 
+def item_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each stretch of ``size`` shingles, from those at its start, middle and end."""
+    count = max(0, len(hashes) - size + 1)
+    items = np.zeros(count, np.uint64)
+    for k in (0, size // 2, size - 1):
+        items = scramble(items * FACTORS[0] + hashes[k : k + count] * FACTORS[1])
+    return items
+
+
 def compact_windows(hashes: np.ndarray, least: int, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Least hashes of runs, and the first and the last start of the runs with each.
 
@@ -65,11 +74,7 @@ def compact_windows(hashes: np.ndarray, least: int, threshold: float = THRESHOLD
     """
     run = common_run(least, threshold)
     size = (run + 1) // 2
-    count = len(hashes) - size + 1
-    parts = (hashes[k : k + count] for k in (0, size // 2, size - 1))
-    items = np.zeros(count, np.uint64)
-    for part in parts:
-        items = scramble(items * FACTORS[0] + part * FACTORS[1])
+    items = item_hashes(hashes, size)
     key = least_hashes(items, run - size + 1)
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     return key[first].view(np.int64), first, np.append(first[1:], len(key)) - 1
@@ -94,13 +99,12 @@ def _windows(least: int, threshold: float):
     return run
 
 
-def partners(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """For each shingle of ``one``, its place in ``two``, or -1.
+def partners(one: np.ndarray, held: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each shingle of ``one``, its place in another text, or -1.
 
-    If it stands there more than once, the place that best goes on from the shingle before counts.
+    ``held`` has the other text's shingles in ascending order, and ``order`` their places. If a shingle
+    stands there more than once, the place that best goes on from the shingle before counts.
     """
-    order = np.argsort(two, kind="stable")
-    held = two[order]
     low, high = np.searchsorted(held, one), np.searchsorted(held, one, "right")
     places = np.where(high > low, order[np.minimum(low, len(order) - 1)], -1)
     for k in np.flatnonzero(high - low > 1).tolist():
@@ -115,19 +119,22 @@ def partners(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return places
 
 
-def shared_passages(one: np.ndarray, two: np.ndarray, least: int, threshold: float) -> list[tuple[int, int]]:
+def shared_passages(one: np.ndarray, two: np.ndarray, least: int, threshold: float, order: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Stretches of ``one``'s shingles, first and end, made of parts with a similar part in ``two``.
 
     A part has ``least`` shingles. Its partner is what lies between the places of its shingles in
-    ``two``.
+    ``two``. ``order`` has the places of ``two``'s shingles in ascending order, if they are known.
     """
-    places = partners(one, two)
-    held = places >= 0
-    counts = np.convolve(held, np.ones(least, np.int64), "valid")
+    order = np.argsort(two, kind="stable") if order is None else order
+    two = two[order]
+    held = two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one
+    sums = np.append(0, np.cumsum(held))
+    counts = sums[least:] - sums[:-least]
     # Even with a partner as short as the shingles in common, it takes this share.
     starts = np.flatnonzero(counts >= threshold * least)
     if not len(starts):
         return []
+    places = partners(one, two, order)
     far = np.iinfo(np.int64).max
     good = []
     for part in np.array_split(starts, len(starts) // 4096 + 1):
@@ -160,13 +167,13 @@ def _compare(least: int, threshold: float):
         for doc_id, text in zip(texts["id"].to_pylist(), texts["text"]):
             hashes = shingles(word_list(text.as_py()), SHINGLE)
             if len(hashes) >= least:
-                held[doc_id].append(hashes)
+                held[doc_id].append((hashes, np.argsort(hashes, kind="stable")))
         found = [
-            (doc_id, other, start, end)
-            for doc_id, other in zip(pairs["doc_id"].to_pylist(), pairs["other"].to_pylist())
-            for one in held[doc_id]
-            for two in held[other]
-            for start, end in shared_passages(one, two, least, threshold)
+            (doc_id, other, first + start, first + end)
+            for doc_id, other, first, last in zip(*(pairs[c].to_pylist() for c in ("doc_id", "other", "first", "last")))
+            for one, _ in held[doc_id]
+            for two, order in held[other]
+            for start, end in shared_passages(one[first:last], two, least, threshold, order)
         ]
         columns = np.array(found, np.int64).reshape(-1, 4).T
         kinds = {"doc_id": pa.int64(), "other": pa.int64(), "start": pa.int32(), "end": pa.int32()}
@@ -176,7 +183,10 @@ def _compare(least: int, threshold: float):
 
 
 def _compared(texts: DataFrame, pairs: DataFrame, least: int, threshold: float) -> DataFrame:
-    """``(doc_id, other, start, end)``: the passages of each pair's first document that the other has."""
+    """``(doc_id, other, start, end)``: the passages of each pair's first document that the other has.
+
+    They are looked for between the shingles ``first`` and ``last`` of that document.
+    """
     # Both sides of the pairs are dealt to rows and columns of blocks, so a text goes to few of them.
     side = math.ceil(math.sqrt(pairs.count() / BLOCK)) + 1
     row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in ("doc_id", "other"))
@@ -193,25 +203,81 @@ def _components(found: DataFrame) -> DataFrame:
     return connected_components(found.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
 
 
-def _open_pairs(windows: DataFrame, found: DataFrame, run: int) -> DataFrame:
-    """``(doc_id, other)``: documents with a common window that the passages ``found`` don't settle.
+def _members(windows: DataFrame, found: DataFrame, run: int) -> DataFrame:
+    """``windows`` with the document's component ``tied`` and whether the window is ``open``.
 
-    They have no tie yet, or the later one's window isn't part of a passage.
+    It is open unless a run of it lies in a passage of the document.
     """
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     inside = lambda s: F.least(s["end"] - s["start"], F.col("last") + run - s["start"], s["end"] - F.col("first")) >= run
-    members = (
-        windows.join(_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(spans, "doc_id", "left")
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("tied"), (~F.coalesce(F.exists("spans", inside), F.lit(False))).alias("open"))
+    tied = _components(found).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "tied")
+    return windows.join(tied, "doc_id", "left").join(spans, "doc_id", "left").select(
+        *windows.columns, F.coalesce("tied", "doc_id").alias("tied"), (~F.coalesce(F.exists("spans", inside), F.lit(False))).alias("open")
     )
-    members = store(members, "members")
-    earlier = members.select("key", F.col("doc_id").alias("other"), F.col("tied").alias("to"))
-    uncovered = members.where("open").join(earlier, "key").where("other < doc_id")
-    # Windows whose documents are all tied have one component, and give no rows here.
-    others = members.select("key", F.col("tied").alias("to")).distinct()
-    untied = members.join(others, "key").where("tied <> to").join(earlier, ["key", "to"]).where("other < doc_id")
-    return uncovered.select("doc_id", "other").union(untied.select("doc_id", "other")).distinct()
+
+
+def _unsettled(members: DataFrame, key: str) -> DataFrame:
+    """The ``members`` of groups in which some are not tied to each other, or one is open that isn't the first."""
+    groups = members.groupBy(key).agg(
+        F.min("doc_id").alias("head"), F.min("tied").alias("low"), F.max("tied").alias("high"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("top")
+    )
+    return members.join(groups.where("low <> high or top > head").select(key), key)
+
+
+def stretch_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the shingles from each ``start`` to its ``end``, the same wherever they stand."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), FACTORS[0])))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), np.uint64(pow(int(FACTORS[0]), -1, 2**64)))))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))
+    return scramble((sums[end] - sums[start]) * inverse[start])
+
+
+def _runs(run: int, reach: int):
+    """The runs in each document's ``windows``, with a hash of all that lies within ``reach`` of them."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for doc_id, tied, text, windows in zip(batch["doc_id"].to_pylist(), batch["tied"].to_pylist(), batch["text"], batch["windows"].to_pylist()):
+                hashes = shingles(word_list(text.as_py()), SHINGLE)
+                held, is_open = np.zeros((2, max(0, len(hashes) - run + 1)), bool)
+                for w in windows:
+                    held[w["first"] : w["last"] + 1] = True
+                    is_open[w["first"] : w["last"] + 1] |= w["open"]
+                at = np.flatnonzero(held)
+                keys, first, place, count = np.unique(stretch_hashes(hashes, at, at + run), True, True, True)
+                around = stretch_hashes(hashes, np.maximum(at - reach, 0), np.minimum(at + run + reach, len(hashes)))[first]
+                # What lies around a run that stands here more than once is not the same everywhere.
+                around = np.where(count > 1, np.uint64(doc_id % 2**64), around)
+                last = at[first]
+                np.maximum.at(last, place, at)
+                ids = np.full(len(keys), doc_id), np.full(len(keys), tied)
+                parts.append((keys.view(np.int64), around.view(np.int64), *ids, at[first], last, np.bincount(place, is_open[at], len(keys)) > 0))
+            columns = [np.concatenate(x) for x in zip(*parts)] or [np.empty(0, np.int64)] * 6 + [np.empty(0, bool)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "around", "doc_id", "tied", "first", "last", "open"])
+
+    return emit
+
+
+def _open_pairs(texts: DataFrame, windows: DataFrame, found: DataFrame, least: int, threshold: float) -> DataFrame:
+    """``(doc_id, other, first, last)``: documents with a common run that the passages ``found`` don't settle.
+
+    For documents that are tied, ``first`` and ``last`` say between which shingles of the later one such
+    runs can lie in a similar stretch; others are to be compared as a whole.
+    They have no tie yet, or the later one's run isn't part of a passage. Of documents that are the same
+    as far as a similar stretch with the run can reach, the first stands for all.
+    """
+    run = common_run(least, threshold)
+    members = store(_members(windows, found, run), "members")
+    wanted = _unsettled(members, "key").groupBy("doc_id", "tied").agg(F.collect_set(F.struct("first", "last", "open")).alias("windows"))
+    reach = math.ceil(least / threshold) - run
+    runs = texts.join(wanted, "doc_id").mapInArrow(_runs(run, reach), "run long, around long, doc_id long, tied long, first long, last long, open boolean")
+    runs = store(_unsettled(store(runs, "runs"), "run"), "runs")
+    others = runs.groupBy("run", "around").agg(F.min(F.struct("doc_id", "tied")).alias("head")).select("run", F.col("head.doc_id").alias("other"), F.col("head.tied").alias("to"))
+    pairs = runs.join(others, "run").where("other < doc_id and (open or tied <> to)").groupBy("doc_id", "other")
+    is_tied = F.bool_and(F.col("tied") == F.col("to"))
+    first, last = F.greatest(F.lit(0), F.min("first") - reach), F.max("last") + run + reach
+    return pairs.agg(F.when(is_tied, first).otherwise(0).alias("first"), F.when(is_tied, last).alias("last"))
 
 
 def repeated_passages(documents: DataFrame, words: int = 50, threshold: float = THRESHOLD) -> DataFrame:
@@ -239,8 +305,8 @@ def repeated_passages(documents: DataFrame, words: int = 50, threshold: float =
     texts = store(texts.join(windows.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     pairs = store(windows.where("other < doc_id").select("doc_id", "other").distinct(), "pairs")
-    found = _compared(texts, pairs, least, threshold)
-    more = _open_pairs(windows.drop("other"), found, common_run(least, min(threshold, THRESHOLD)))
+    found = _compared(texts, pairs.withColumns({"first": F.lit(0), "last": F.lit(None).cast("long")}), least, threshold)
+    more = _open_pairs(texts, windows.drop("other"), found, least, min(threshold, THRESHOLD))
     more = store(more.join(pairs, ["doc_id", "other"], "left_anti"), "pairs")
     found = found.union(_compared(texts, more, least, threshold))
 

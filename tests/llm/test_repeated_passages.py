@@ -130,3 +130,20 @@ def test_every_similar_pair_is_tied(spark):
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_alike_around_a_common_run_are_compared_once(spark, monkeypatch):
+    compared, counts = passages._compared, []
+    monkeypatch.setattr(passages, "_compared", lambda texts, pairs, *rest: counts.append(pairs.count()) or compared(texts, pairs, *rest))
+    totals = []
+    for n in (12, 24):
+        # Made up: n documents hold one long passage, and n others quote 30 words of it, each from another place.
+        rng, counts[:] = random.Random(n), []
+        own = lambda count: [f"w{rng.randrange(10**9)}" for _ in range(count)]
+        passage = own(30 * n)
+        texts = [own(60) + passage + own(60) for _ in range(n)] + [own(60) + passage[30 * k : 30 * k + 30] + own(60) for k in range(n)]
+        rows = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+        found = {r.doc_id: r.component_id for r in passages.repeated_passages(rows).collect()}
+        assert found == {k: 0 if k < n else k for k in range(2 * n)}
+        totals.append(sum(counts))
+    assert totals[1] < 2.5 * totals[0]
